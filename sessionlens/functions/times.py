@@ -35,7 +35,7 @@ def parse_action_time(c: Column | str) -> Column:
 def parse_log_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text of a real calendar day to a date, else NULL."""
     text = _col(c)
-    return F.when(text.rlike(_LOG_DATE_TEXT), F.try_to_date(text, F.lit(LOG_DATE_FORMAT)))
+    return F.when(text.rlike(_LOG_DATE_TEXT), F.try_to_date(text, LOG_DATE_FORMAT))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -98,6 +98,14 @@ TYPED_ACTION_SCHEMA = _struct(
     ("city_id", LongType()),
 )
 
+# Actions as stored by ingestion: id lists read into arrays of ids.
+INGESTED_ACTION_SCHEMA = _struct(
+    *[
+        (f.name, ArrayType(LongType()) if f.name.endswith("_ids") else f.dataType)
+        for f in TYPED_ACTION_SCHEMA.fields
+    ]
+)
+
 SESSION_SCHEMA = _struct(
     ("session_id", StringType()),
     ("user_id", LongType()),
