@@ -49,7 +49,8 @@ def product_mentions(actions: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _kind_counts(prefix: str = "", suffix: str = "_count") -> list[Column]:
+def kind_counts(prefix: str = "", suffix: str = "_count") -> list[Column]:
+    """Mentions of each kind: ``click_count``, ``order_count``, ``pay_count``."""
     return [
         F.count_if(F.col("kind") == F.lit(k)).alias(f"{prefix}{k}{suffix}") for k in (CLICK, ORDER, PAY)
     ]
@@ -87,7 +88,7 @@ def rank_categories(counts: DataFrame, n: int = 10, by: tuple[str, ...] = ()) ->
 
 def top_categories(matching_actions: DataFrame, task_id: int, n: int = 10) -> DataFrame:
     """The ``n`` leading categories among a task's matching actions."""
-    counts = category_mentions(matching_actions).groupBy("category_id").agg(*_kind_counts())
+    counts = category_mentions(matching_actions).groupBy("category_id").agg(*kind_counts())
     ranked = rank_categories(counts, n)
     return ranked.select(
         F.lit(task_id).cast("bigint").alias("task_id"),
@@ -99,13 +100,6 @@ def top_categories(matching_actions: DataFrame, task_id: int, n: int = 10) -> Da
     )
 
 
-def top_categories_by_task(matching_actions: DataFrame, n: int = 10) -> DataFrame:
-    """As :func:`top_categories`, for actions tagged with ``task_id``."""
-    counts = category_mentions(matching_actions, "task_id").groupBy("task_id", "category_id").agg(*_kind_counts())
-    ranked = rank_categories(counts, n, by=("task_id",))
-    return ranked.select("task_id", "rank", "category_id", "click_count", "order_count", "pay_count")
-
-
 def category_funnel(actions: DataFrame) -> DataFrame:
     """Per category: sessions that clicked, ordered and paid for it, with step rates.
 
@@ -117,7 +111,7 @@ def category_funnel(actions: DataFrame) -> DataFrame:
         .select("category_id", "kind", "session_id")
         .distinct()
     )
-    counts = triples.groupBy("category_id").agg(*_kind_counts(suffix="_sessions"))
+    counts = triples.groupBy("category_id").agg(*kind_counts(suffix="_sessions"))
     return counts.select(
         "category_id",
         "click_sessions",

@@ -24,30 +24,72 @@ def _in_range(actions: DataFrame, start: str | None, end: str | None) -> DataFra
     return actions_by_date(actions, start, end)
 
 
-def session_aggregates(time_col=None) -> dict[str, object]:
-    """The per-session aggregate expressions, by output column."""
-    t = parse_action_time("action_time") if time_col is None else F.col(time_col)
-    keyword = F.nullif(F.col("search_keyword"), F.lit(""))
-    return {
-        "user_id": F.min("user_id"),
-        "search_keywords": F.array_sort(F.collect_set(keyword)),
-        "click_category_ids": F.array_sort(F.collect_set("click_category_id")),
-        "start_time": F.min(t),
-        "end_time": F.max(t),
-        "step_length": F.count(F.lit(1)),
-    }
+def _session_inputs(actions: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The columns a summary reads, with the time parsed once per row."""
+    return actions.where(F.col("session_id").isNotNull()).select(
+        *keys,
+        "user_id",
+        F.nullif(F.col("search_keyword"), F.lit("")).alias("search_keyword"),
+        "click_category_id",
+        parse_action_time("action_time").alias("t"),
+    )
 
 
 def summarize(actions: DataFrame, keys: tuple[str, ...] = ("session_id",)) -> DataFrame:
     """Summarise actions grouped by ``keys`` into the session columns."""
-    aggs = session_aggregates()
-    grouped = actions.where(F.col("session_id").isNotNull()).groupBy(*keys)
-    out = grouped.agg(*[expr.alias(name) for name, expr in aggs.items()])
+    out = (
+        _session_inputs(actions, keys)
+        .groupBy(*keys)
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.array_sort(F.collect_set("search_keyword")).alias("search_keywords"),
+            F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
+            F.min("t").alias("start_time"),
+            F.max("t").alias("end_time"),
+            F.count(F.lit(1)).alias("step_length"),
+        )
+    )
     out = out.withColumn("visit_length", whole_seconds_between(F.col("start_time"), F.col("end_time")))
     extra = [k for k in keys if k != "session_id"]
     return out.select(*extra, *SESSION_COLUMNS)
 
 
+def partial_summary(actions: DataFrame, keys: tuple[str, ...] = ("session_id",)) -> DataFrame:
+    """Mergeable summaries of some of a session's rows, grouped by ``keys``.
+
+    Keys usually add the log date or a micro-batch to ``session_id``; the
+    partials of one session then combine with :func:`merge_partials` into
+    exactly the summary of all their rows (min, max, sum and set union).
+    """
+    return (
+        _session_inputs(actions, keys)
+        .groupBy(*keys)
+        .agg(
+            F.min("user_id").alias("user_id"),
+            F.collect_set("search_keyword").alias("search_keywords"),
+            F.collect_set("click_category_id").alias("click_category_ids"),
+            F.min("t").alias("start_time"),
+            F.max("t").alias("end_time"),
+            F.count(F.lit(1)).alias("step_length"),
+        )
+    )
+
+
+def merge_partials(partials: DataFrame, keys: tuple[str, ...] = ("session_id",)) -> DataFrame:
+    """Combine partial summaries into one session summary row per ``keys``."""
+    merged = partials.groupBy(*keys).agg(
+        F.min("user_id").alias("user_id"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("search_keywords")))).alias("search_keywords"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("click_category_ids")))).alias("click_category_ids"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("step_length").cast("bigint").alias("step_length"),
+    )
+    merged = merged.withColumn("visit_length", whole_seconds_between(F.col("start_time"), F.col("end_time")))
+    extra = [k for k in keys if k != "session_id"]
+    return merged.select(*extra, *SESSION_COLUMNS)
+
+
 def session_summary(actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """One row per session: user, keywords, categories, start, end, duration, steps.
 

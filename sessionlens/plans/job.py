@@ -23,7 +23,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from sessionlens.functions.criteria import PARAM_KEYS, Criteria, criteria_columns_predicate
 from sessionlens.operators.actions import actions_by_date, quarantine_actions, typed_actions
-from sessionlens.operators.categories import matching_session_actions, top_categories, top_categories_by_task
+from sessionlens.operators.categories import (
+    category_mentions,
+    kind_counts,
+    matching_session_actions,
+    rank_categories,
+    top_categories,
+)
 from sessionlens.operators.filters import filter_sessions
 from sessionlens.operators.report import (
     band_count_aggregates,
@@ -32,7 +38,7 @@ from sessionlens.operators.report import (
     ratios_from_counts,
     session_ratio_report,
 )
-from sessionlens.operators.sessions import session_profiles, session_summary, summarize
+from sessionlens.operators.sessions import merge_partials, partial_summary, session_profiles, session_summary, summarize
 from sessionlens.plans.tasks import invalid_tasks, task_criteria, valid_task_criteria
 from sessionlens.sources.schemas import ACTION_COLUMNS, INGESTED_ACTION_SCHEMA, PROFILE_COLUMNS, SESSION_SCHEMA
 from sessionlens.sources.sinks import JdbcTarget, ParquetTarget
@@ -154,27 +160,43 @@ def _task_passes(valid: DataFrame) -> list[DataFrame]:
     return [valid.where(bucket == F.lit(k)) for k in range(passes)]
 
 
-def tagged_actions(actions: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Actions tagged with each task whose stored date range holds their log date.
+def tag_by_task(df: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Rows of ``df`` tagged with each task whose stored date range holds their ``date``.
 
-    The range test runs on the distinct log dates only (a handful of rows per
-    day), against the broadcast task table; the resulting task-by-date table
-    is joined to the actions on ``date``, an equi-join that adaptive
-    execution broadcasts when it is measured small.
+    The range test runs on the distinct log dates only (one row per day),
+    against the broadcast task table; the resulting task-by-date table is
+    joined to ``df`` on ``date``, an equi-join that adaptive execution
+    broadcasts once it has measured the task-by-date table.
     """
     ranges = tasks.select("task_id", "start_date", "end_date")
-    dates = actions.select("date").where(F.col("date").isNotNull()).distinct()
+    dates = df.select("date").where(F.col("date").isNotNull()).distinct()
     in_range = (F.col("date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))
     )
     task_dates = dates.join(F.broadcast(ranges), in_range, "inner").select("date", "task_id")
-    return actions.join(task_dates, "date", "inner")
+    return df.join(task_dates, "date", "inner")
+
+
+def daily_partials(actions: DataFrame) -> DataFrame:
+    """Mergeable summaries of each session's rows per stored log date.
+
+    A task's date range is a set of whole log dates, so its session summary
+    is the merge of these partials over the range.  Tagging partials rather
+    than raw actions with the tasks that cover them shrinks what is
+    replicated per task by the number of actions per session and day.
+    """
+    return partial_summary(actions.where(F.col("date").isNotNull()), ("date", "session_id"))
+
+
+def sessions_by_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Session summaries per (task, session) over each task's date range."""
+    tagged = tag_by_task(daily_partials(actions), tasks)
+    return merge_partials(tagged, ("task_id", "session_id"))
 
 
 def _selected_by_task(tables: ClickstreamTables, tasks: DataFrame) -> DataFrame:
     """Profile rows per (task, session) that meet their task's criteria."""
-    tagged = tagged_actions(tables.actions, tasks)
-    sessions = summarize(tagged, keys=("task_id", "session_id"))
+    sessions = sessions_by_task(tables.actions, tasks)
     attrs = tables.users.select("user_id", "age", "professional", "city", "sex")
     profiles = sessions.join(attrs, "user_id", "inner")
     criteria = tasks.select("task_id", *[F.col(c).alias(_CRITERIA_PREFIX + c) for c in PARAM_KEYS])
@@ -225,14 +247,27 @@ def run_all_tasks(tables: ClickstreamTables, target: ParquetTarget | JdbcTarget,
 
 
 def top_categories_per_task(tables: ClickstreamTables, n: int = 10) -> DataFrame:
-    """The ``n`` leading categories of every valid task, ranked within each task."""
+    """The ``n`` leading categories of every valid task, ranked within each task.
+
+    Mentions are first counted per (log date, session, category), then
+    tagged with the tasks covering each date, restricted to each task's
+    selected sessions, summed per (task, category) and ranked.
+    """
     valid = valid_task_criteria(tables.require("analysis_task"))
+    mentions = category_mentions(tables.actions.where(F.col("date").isNotNull()), "date", "session_id")
+    daily = mentions.where(F.col("session_id").isNotNull()).groupBy("date", "session_id", "category_id").agg(
+        *kind_counts()
+    )
     out = None
     for part in _task_passes(valid):
-        tagged = tagged_actions(tables.actions, part)
         selected_ids = _selected_by_task(tables, part).select("task_id", "session_id")
-        matching = tagged.join(selected_ids, ["task_id", "session_id"], "left_semi")
-        ranked = top_categories_by_task(matching, n)
+        matching = tag_by_task(daily, part).join(selected_ids, ["task_id", "session_id"], "left_semi")
+        counts = matching.groupBy("task_id", "category_id").agg(
+            *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
+        )
+        ranked = rank_categories(counts, n, by=("task_id",)).select(
+            "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
+        )
         out = ranked if out is None else out.unionByName(ranked)
     return out
 

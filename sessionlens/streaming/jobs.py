@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.functions.criteria import Criteria
-from sessionlens.functions.times import parse_action_time, whole_seconds_between
+from sessionlens.functions.times import parse_action_time
 from sessionlens.operators.actions import quarantine_actions, typed_actions
 from sessionlens.operators.activity import action_kind_counts
 from sessionlens.operators.filters import filter_sessions
 from sessionlens.operators.report import session_ratio_report
-from sessionlens.operators.sessions import session_profiles
-from sessionlens.sources.schemas import ACTION_COLUMNS, ACTION_SCHEMA, SESSION_COLUMNS
+from sessionlens.operators.sessions import merge_partials, partial_summary, session_profiles
+from sessionlens.sources.schemas import ACTION_COLUMNS, ACTION_SCHEMA
 
 
 def action_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -99,35 +99,13 @@ def stream_ingest_actions(
 
 
 def partial_sessions(actions: DataFrame) -> DataFrame:
-    """Mergeable per-session aggregates of some action rows."""
-    t = parse_action_time("action_time")
-    return (
-        actions.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(
-            F.min("user_id").alias("user_id"),
-            F.collect_set(F.nullif(F.col("search_keyword"), F.lit(""))).alias("search_keywords"),
-            F.collect_set("click_category_id").alias("click_category_ids"),
-            F.min(t).alias("start_time"),
-            F.max(t).alias("end_time"),
-            F.count(F.lit(1)).alias("step_length"),
-        )
-    )
+    """Mergeable per-session aggregates of one micro-batch."""
+    return partial_summary(actions, ("session_id",))
 
 
 def merge_partial_sessions(partials: DataFrame) -> DataFrame:
-    """Merge partial session aggregates into one session summary row per session."""
-    merged = partials.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("search_keywords")))).alias("search_keywords"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("click_category_ids")))).alias("click_category_ids"),
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.sum("step_length").alias("step_length"),
-    )
-    return merged.withColumn(
-        "visit_length", whole_seconds_between(F.col("start_time"), F.col("end_time"))
-    ).select(*SESSION_COLUMNS)
+    """Merge the partials of all batches into one summary row per session."""
+    return merge_partials(partials, ("session_id",))
 
 
 def read_stream_sessions(spark: SparkSession, path: str) -> DataFrame:
