@@ -104,14 +104,14 @@ def category_funnel(actions: DataFrame) -> DataFrame:
     """Per category: sessions that clicked, ordered and paid for it, with step rates.
 
     Distinct (category, kind, session) triples are formed first, so the
-    three session counts need no ``count(DISTINCT ...)`` expansion.
+    three session counts need no ``count(DISTINCT ...)`` expansion.  A
+    category mentioned only by rows without a session still gets a row.
     """
-    triples = (
-        category_mentions(actions.where(F.col("session_id").isNotNull()), "session_id")
-        .select("category_id", "kind", "session_id")
-        .distinct()
+    triples = category_mentions(actions, "session_id").select("category_id", "kind", "session_id").distinct()
+    has_session = F.col("session_id").isNotNull()
+    counts = triples.groupBy("category_id").agg(
+        *[F.count_if((F.col("kind") == F.lit(k)) & has_session).alias(f"{k}_sessions") for k in (CLICK, ORDER, PAY)]
     )
-    counts = triples.groupBy("category_id").agg(*kind_counts(suffix="_sessions"))
     return counts.select(
         "category_id",
         "click_sessions",
