@@ -9,8 +9,6 @@ a plain column, so filters and projections reach the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,68 +58,80 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(spark.read.parquet(path), schema)
 
 
-@dataclass(frozen=True)
+_ATTRIBUTES = {
+    ACTIONS: "actions",
+    USERS: "users",
+    PRODUCTS: "products",
+    TASKS: "tasks",
+    USER_CHANGES: "user_changes",
+    PACKED_RECORDS: "packed_records",
+}
+
+
 class ClickstreamTables:
-    """The tables a report reads, already conformed to their declared schemas."""
+    """The tables a job reads, conformed to their declared schemas.
 
-    actions: DataFrame
-    users: DataFrame
-    products: DataFrame | None = None
-    tasks: DataFrame | None = None
-    user_changes: DataFrame | None = None
-    packed_records: DataFrame | None = None
+    Tables can be given as DataFrames or resolved on first use from a folder
+    or the catalog, so a job touches only the tables it reads.  A table that
+    is neither given nor found is ``None``; :meth:`require` raises for it.
+    """
+
+    def __init__(
+        self,
+        actions: DataFrame | None = None,
+        users: DataFrame | None = None,
+        products: DataFrame | None = None,
+        tasks: DataFrame | None = None,
+        user_changes: DataFrame | None = None,
+        packed_records: DataFrame | None = None,
+        resolve=None,
+    ):
+        self._given = {
+            ACTIONS: actions,
+            USERS: users,
+            PRODUCTS: products,
+            TASKS: tasks,
+            USER_CHANGES: user_changes,
+            PACKED_RECORDS: packed_records,
+        }
+        self._resolve = resolve
+
+    def _table(self, name: str) -> DataFrame | None:
+        if self._given[name] is None and self._resolve is not None:
+            self._given[name] = self._resolve(name)
+        return self._given[name]
+
+    actions = property(lambda self: self._table(ACTIONS))
+    users = property(lambda self: self._table(USERS))
+    products = property(lambda self: self._table(PRODUCTS))
+    tasks = property(lambda self: self._table(TASKS))
+    user_changes = property(lambda self: self._table(USER_CHANGES))
+    packed_records = property(lambda self: self._table(PACKED_RECORDS))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ClickstreamTables":
-        """Read ``<folder>/<table>.parquet`` for each table.
-
-        Only the action and user tables are required; the others are read
-        lazily, so a missing optional file fails only the job that needs it.
-        """
+        """Tables read from ``<folder>/<table>.parquet`` (a file or a folder of parts)."""
 
-        def path(name: str) -> str:
-            return f"{folder.rstrip('/')}/{name}.parquet"
+        def resolve(name: str) -> DataFrame | None:
+            return _optional(spark, f"{folder.rstrip('/')}/{name}.parquet", DECLARED_SCHEMAS[name])
 
-        return cls(
-            actions=read_table(spark, path(ACTIONS), ACTION_SCHEMA),
-            users=read_table(spark, path(USERS), USER_SCHEMA),
-            products=_optional(spark, path(PRODUCTS), PRODUCT_SCHEMA),
-            tasks=_optional(spark, path(TASKS), TASK_SCHEMA),
-            user_changes=_optional(spark, path(USER_CHANGES), USER_CHANGE_SCHEMA),
-            packed_records=_optional(spark, path(PACKED_RECORDS), PACKED_RECORD_SCHEMA),
-        )
+        return cls(resolve=resolve)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession) -> "ClickstreamTables":
-        """Resolve every table by name in the session's catalog."""
+        """Tables resolved by name in the session's catalog."""
 
-        def table(name: str) -> DataFrame | None:
+        def resolve(name: str) -> DataFrame | None:
             if not spark.catalog.tableExists(name):
                 return None
             return conform(spark.table(name), DECLARED_SCHEMAS[name])
 
-        actions, users = table(ACTIONS), table(USERS)
-        if actions is None or users is None:
-            raise ValueError(f"the catalog must hold {ACTIONS} and {USERS}")
-        return cls(
-            actions=actions,
-            users=users,
-            products=table(PRODUCTS),
-            tasks=table(TASKS),
-            user_changes=table(USER_CHANGES),
-            packed_records=table(PACKED_RECORDS),
-        )
+        return cls(resolve=resolve)
 
     def require(self, name: str) -> DataFrame:
-        attribute = {
-            ACTIONS: "actions",
-            USERS: "users",
-            PRODUCTS: "products",
-            TASKS: "tasks",
-            USER_CHANGES: "user_changes",
-            PACKED_RECORDS: "packed_records",
-        }[name]
-        df = getattr(self, attribute)
+        if name not in _ATTRIBUTES:
+            raise ValueError(f"unknown table: {name}")
+        df = self._table(name)
         if df is None:
             raise ValueError(f"table {name} is not available")
         return df
@@ -130,7 +140,8 @@ class ClickstreamTables:
 def _optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     try:
         return read_table(spark, path, schema)
-    except Exception as exc:  # a missing optional table
+    except Exception as exc:
+        # A table that is absent is None; any other failure is raised.
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
