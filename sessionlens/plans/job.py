@@ -160,16 +160,21 @@ def _task_passes(valid: DataFrame) -> list[DataFrame]:
     return [valid.where(bucket == F.lit(k)) for k in range(passes)]
 
 
-def tag_by_task(df: DataFrame, tasks: DataFrame) -> DataFrame:
+def log_dates(actions: DataFrame) -> DataFrame:
+    """The distinct stored log dates (one row per day; a metadata read when
+    the table is partitioned by ``date``)."""
+    return actions.select("date").where(F.col("date").isNotNull()).distinct()
+
+
+def tag_by_task(df: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows of ``df`` tagged with each task whose stored date range holds their ``date``.
 
-    The range test runs on the distinct log dates only (one row per day),
-    against the broadcast task table; the resulting task-by-date table is
-    joined to ``df`` on ``date``, an equi-join that adaptive execution
-    broadcasts once it has measured the task-by-date table.
+    The range test runs on ``dates``, the distinct log dates, against the
+    broadcast task table; the resulting task-by-date table is joined to
+    ``df`` on ``date``, an equi-join that adaptive execution broadcasts once
+    it has measured the task-by-date table.
     """
     ranges = tasks.select("task_id", "start_date", "end_date")
-    dates = df.select("date").where(F.col("date").isNotNull()).distinct()
     in_range = (F.col("date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))
     )
@@ -190,7 +195,7 @@ def daily_partials(actions: DataFrame) -> DataFrame:
 
 def sessions_by_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Session summaries per (task, session) over each task's date range."""
-    tagged = tag_by_task(daily_partials(actions), tasks)
+    tagged = tag_by_task(daily_partials(actions), tasks, log_dates(actions))
     return merge_partials(tagged, ("task_id", "session_id"))
 
 
@@ -261,7 +266,7 @@ def top_categories_per_task(tables: ClickstreamTables, n: int = 10) -> DataFrame
     out = None
     for part in _task_passes(valid):
         selected_ids = _selected_by_task(tables, part).select("task_id", "session_id")
-        matching = tag_by_task(daily, part).join(selected_ids, ["task_id", "session_id"], "left_semi")
+        matching = tag_by_task(daily, part, log_dates(tables.actions)).join(selected_ids, ["task_id", "session_id"], "left_semi")
         counts = matching.groupBy("task_id", "category_id").agg(
             *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
         )
