@@ -1,4 +1,4 @@
-"""Packed ``key=value`` records, as written by the legacy session export.
+"""Packed ``key=value`` records, the text format of exported session profiles.
 
 A record is entries joined by ``|``; an entry is ``key=value``.  Reading is
 forgiving: the value of a key comes from the first entry that, after its

@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose whole result SQL can state.
+"""SQL statements of what the jobs return, for the jobs whose whole result SQL can state.
 
 Each ``<query>.sql`` file beside this module computes, over tables
 registered under their own names, what the query of the same name in
@@ -11,8 +11,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
-    """Every reference query, by name."""
+def sql_statements() -> dict[str, str]:
+    """Every statement, by the name of the job it describes."""
     out = {}
     for item in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
         if item.name.endswith(".sql"):

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL returns.
+"""Every job with an SQL statement returns exactly what the statement returns.
 
 The SQL (DuckDB) is an independent statement of each query's result; both
 engines read the same Parquet tables.  The odd folder carries NULLs,
@@ -12,7 +12,7 @@ import os
 import pytest
 
 from sessionlens import jobs
-from sessionlens.sql import oracle_queries
+from sessionlens.sql import sql_statements
 
 from compare import diff, duck_connection, duck_rows, rows_of
 
@@ -25,15 +25,15 @@ TABLES = (
     "packed_session_records",
 )
 
-REFERENCE = oracle_queries()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_its_sql(spark, data_dir, folder_name, name):
     folder = os.path.join(data_dir, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} is missing")
     got = rows_of(getattr(jobs, name)(spark, folder))
-    want = duck_rows(duck_connection(folder, TABLES), REFERENCE[name])
+    want = duck_rows(duck_connection(folder, TABLES), STATEMENTS[name])
     assert got == want, diff(got, want)

@@ -61,6 +61,7 @@ def test_user_changes_are_idempotent(spark, odd):
 
 
 def test_user_change_takes_latest_non_null(spark):
+    # Users and changes made up for the test.
     users = spark.createDataFrame([(1, "u", "n", 20, "a", "c", "male"), (2, "v", "m", 30, "b", "d", "female")],
                                   "user_id bigint, username string, name string, age int, professional string, city string, sex string")
     changes = spark.createDataFrame(

@@ -79,6 +79,7 @@ def test_set_packed_field(spark, record, expected):
 
 
 def test_unpack_records(spark):
+    # Packed records made up for the test, with malformed entries on purpose.
     rows = [
         (1, dt.datetime(2025, 5, 1), "sessionid=x|searchKeyWords=,a,b ,|clickCategoryIds=1,2s,3|visitLength=12s|stepLength=4|age=20|sex=null"),
         (2, dt.datetime(2025, 5, 1), None),
@@ -118,6 +119,7 @@ def test_set_packed_field_rejects_separators(spark):
 
 
 def test_task_params_and_reasons(spark):
+    # Task criteria made up for the test, some deliberately broken.
     params = {
         1: '{"startDate":["2025-05-05"],"endDate":["2025-05-25"],"startAge":["10"],"endAge":["50"],"sex":["male"]}',
         2: None,
@@ -147,6 +149,7 @@ def test_task_params_and_reasons(spark):
 
 
 def test_product_status(spark):
+    # Product rows made up for the test, some with broken JSON.
     rows = [
         (1, "a", '{"product_status": 0}'),
         (2, "b", '{"product_status": "1"}'),
