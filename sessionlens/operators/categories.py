@@ -100,6 +100,40 @@ def top_categories(matching_actions: DataFrame, task_id: int, n: int = 10) -> Da
     )
 
 
+def session_category_counts(actions: DataFrame, *keys: str) -> DataFrame:
+    """Mention counts per (``keys``, session, category), rows without a session dropped.
+
+    Counting before any join to selected sessions shrinks the join's input
+    from one row per action to one row per session and category.
+    """
+    with_session = actions.where(F.col("session_id").isNotNull())
+    return (
+        category_mentions(with_session, *keys, "session_id")
+        .groupBy(*keys, "session_id", "category_id")
+        .agg(*kind_counts())
+    )
+
+
+def top_categories_of_sessions(
+    actions_in_range: DataFrame, selected: DataFrame, task_id: int, n: int = 10
+) -> DataFrame:
+    """As :func:`top_categories` over the in-range actions of the selected sessions."""
+    counts = session_category_counts(actions_in_range).join(
+        selected.select("session_id"), "session_id", "left_semi"
+    )
+    totals = counts.groupBy("category_id").agg(
+        *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
+    )
+    return rank_categories(totals, n).select(
+        F.lit(task_id).cast("bigint").alias("task_id"),
+        "rank",
+        "category_id",
+        "click_count",
+        "order_count",
+        "pay_count",
+    )
+
+
 def category_funnel(actions: DataFrame) -> DataFrame:
     """Per category: sessions that clicked, ordered and paid for it, with step rates.
 

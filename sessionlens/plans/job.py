@@ -24,11 +24,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from sessionlens.functions.criteria import PARAM_KEYS, Criteria, criteria_columns_predicate
 from sessionlens.operators.actions import actions_by_date, quarantine_actions, typed_actions
 from sessionlens.operators.categories import (
-    category_mentions,
-    kind_counts,
     matching_session_actions,
     rank_categories,
-    top_categories,
+    session_category_counts,
+    top_categories_of_sessions,
 )
 from sessionlens.operators.filters import filter_sessions
 from sessionlens.operators.report import (
@@ -139,8 +138,14 @@ def task_matching_actions(tables: ClickstreamTables, task_id: int) -> DataFrame:
 
 
 def task_top_categories(tables: ClickstreamTables, task_id: int, n: int = 10) -> DataFrame:
-    """The ``n`` leading categories among the task's matching actions."""
-    return top_categories(task_matching_actions(tables, task_id), task_id, n)
+    """The ``n`` leading categories among the task's matching actions.
+
+    Mentions are counted per (session, category) before they meet the
+    selected sessions, so the semi join never shuffles raw action rows.
+    """
+    criteria = task_criteria(tables.require("analysis_task"), task_id)
+    in_range = actions_by_date(tables.actions, criteria.start_date, criteria.end_date)
+    return top_categories_of_sessions(in_range, selected_sessions(tables, criteria), task_id, n)
 
 
 # ---------------------------------------------------------------------------
@@ -259,10 +264,7 @@ def top_categories_per_task(tables: ClickstreamTables, n: int = 10) -> DataFrame
     selected sessions, summed per (task, category) and ranked.
     """
     valid = valid_task_criteria(tables.require("analysis_task"))
-    mentions = category_mentions(tables.actions.where(F.col("date").isNotNull()), "date", "session_id")
-    daily = mentions.where(F.col("session_id").isNotNull()).groupBy("date", "session_id", "category_id").agg(
-        *kind_counts()
-    )
+    daily = session_category_counts(tables.actions.where(F.col("date").isNotNull()), "date")
     out = None
     for part in _task_passes(valid):
         selected_ids = _selected_by_task(tables, part).select("task_id", "session_id")
