@@ -122,3 +122,12 @@ def test_run_all_tasks_restarts_without_duplicates(spark, small, scratch):
 def test_folder_jobs_write_under_checkpoint_folder(spark, small):
     out = jobs.run_task(spark, small)
     assert out.count() == 1
+
+
+def test_command_line_runs_a_task(spark, small, scratch):
+    from sessionlens.__main__ import main
+
+    assert main(["run-task", "1", "--tables", small, "--report", f"{scratch}/cli"]) == 0
+    assert spark.read.parquet(f"{scratch}/cli").collect()[0].task_id == 1
+    with pytest.raises(ValueError):
+        main(["run-task", "987654", "--tables", small, "--report", f"{scratch}/cli"])
