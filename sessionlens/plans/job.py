@@ -166,8 +166,11 @@ def _task_passes(valid: DataFrame) -> list[DataFrame]:
 
 
 def log_dates(actions: DataFrame) -> DataFrame:
-    """The distinct stored log dates (one row per day; a metadata read when
-    the table is partitioned by ``date``)."""
+    """The distinct stored log dates, one row per day.
+
+    Only the ``date`` column is read, combined map-side; on a table
+    partitioned by ``date`` no data column is read at all.
+    """
     return actions.select("date").where(F.col("date").isNotNull()).distinct()
 
 

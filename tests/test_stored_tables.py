@@ -131,3 +131,13 @@ def test_command_line_runs_a_task(spark, small, scratch):
     assert spark.read.parquet(f"{scratch}/cli").collect()[0].task_id == 1
     with pytest.raises(ValueError):
         main(["run-task", "987654", "--tables", small, "--report", f"{scratch}/cli"])
+
+
+def test_failed_database_write_raises(spark, small):
+    # A URL no driver accepts, made up for the test: the write must fail loudly.
+    from sessionlens.sources.sinks import JdbcTarget
+
+    t = ClickstreamTables.from_folder(spark, small)
+    target = JdbcTarget("jdbc:unreachable-engine://nowhere/reports", "session_aggr_stat")
+    with pytest.raises(Exception):
+        target.append(job.task_report(t, 1))
