@@ -141,3 +141,13 @@ def test_failed_database_write_raises(spark, small):
     target = JdbcTarget("jdbc:unreachable-engine://nowhere/reports", "session_aggr_stat")
     with pytest.raises(Exception):
         target.append(job.task_report(t, 1))
+
+
+def test_keyed_update_sets_matching_rows_only(spark):
+    # A small table and its changes, made up for the test.
+    from sessionlens.operators.dimensions import keyed_update
+
+    target = spark.createDataFrame([(1, "ann", 30), (2, "bob", 40), (2, "bob", 41)], "id int, name string, age int")
+    changes = spark.createDataFrame([(2, None, 50), (3, "cid", 60)], "id int, name string, age int")
+    got = sorted(tuple(r) for r in keyed_update(target, changes, "id", ("name", "age")).collect())
+    assert got == [(1, "ann", 30), (2, "bob", 50), (2, "bob", 50)]
