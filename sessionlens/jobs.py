@@ -125,9 +125,8 @@ def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def apply_user_changes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply the change feed and store the result as a new version of the user table."""
     t = _tables(spark, folder)
-    path = target or sinks.new_folder(spark, "user_info_version")
-    dimensions.apply_user_changes(t.users, t.require("user_profile_changes")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = target or sinks.new_folder(spark, "user_info")
+    return job.store_user_version(dimensions.apply_user_changes(t.users, t.require("user_profile_changes")), path)
 
 
 # --- sessions --------------------------------------------------------------
@@ -349,7 +348,7 @@ def stream_task_report(spark: SparkSession, folder: str, task_id: int = DEFAULT_
     streams.stream_task_report(
         stream, t.users, criteria, task_id, f"{base}/sessions", f"{base}/report", f"{base}/_checkpoint"
     )
-    return spark.read.parquet(f"{base}/report")
+    return streams.read_stream_report(spark, f"{base}/report")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -39,8 +39,21 @@ from sessionlens.operators.report import (
 )
 from sessionlens.operators.sessions import merge_partials, partial_summary, session_profiles, session_summary, summarize
 from sessionlens.plans.tasks import invalid_tasks, task_criteria, valid_task_criteria
-from sessionlens.sources.schemas import ACTION_COLUMNS, INGESTED_ACTION_SCHEMA, PROFILE_COLUMNS, SESSION_SCHEMA
-from sessionlens.sources.sinks import JdbcTarget, ParquetTarget
+from sessionlens.sources.schemas import (
+    ACTION_COLUMNS,
+    INGESTED_ACTION_SCHEMA,
+    PROFILE_COLUMNS,
+    SESSION_SCHEMA,
+    USER_COLUMNS,
+    USER_SCHEMA,
+)
+from sessionlens.sources.sinks import (
+    JdbcTarget,
+    ParquetTarget,
+    append_version,
+    latest_versions,
+    read_parquet_if_exists,
+)
 from sessionlens.sources.tables import ClickstreamTables
 
 # The most tasks whose criteria are broadcast to every executor in one pass.
@@ -238,15 +251,19 @@ def all_task_reports(tables: ClickstreamTables, tasks: DataFrame | None = None)
 def run_all_tasks(tables: ClickstreamTables, target: ParquetTarget | JdbcTarget, invalid_path: str) -> DataFrame:
     """Append the report row of every valid task not yet in ``target``.
 
-    Invalid tasks are written with their reason to the Parquet folder
-    ``invalid_path``, replacing the previous list.  A task
+    Invalid tasks are appended with their reason to the Parquet folder
+    ``invalid_path``, each (task, reason) once however often the job runs.  A task
     whose row the target already holds is skipped, so a restart after a stop
     appends only the missing tasks, none twice; each append is one write job,
     committed as a whole.  Returns the target read back.
     """
     spark = tables.actions.sparkSession
     tasks = tables.require("analysis_task")
-    invalid_tasks(tasks).write.mode("overwrite").parquet(invalid_path)
+    invalid = invalid_tasks(tasks)
+    listed = read_parquet_if_exists(spark, invalid_path)
+    if listed is not None:
+        invalid = invalid.join(listed, ["task_id", "reason"], "left_anti")
+    invalid.write.mode("append").parquet(invalid_path)
     valid = valid_task_criteria(tasks)
     try:
         done = target.read(spark).select("task_id")
@@ -282,6 +299,18 @@ def top_categories_per_task(tables: ClickstreamTables, n: int = 10) -> DataFrame
     return out
 
 
+def store_user_version(users: DataFrame, path: str) -> DataFrame:
+    """Append ``users`` as a new version of the user table at ``path``; return the newest version."""
+    append_version(users, path)
+    return read_user_version(users.sparkSession, path)
+
+
+def read_user_version(spark, path: str) -> DataFrame:
+    """The newest stored version of the user table."""
+    schema = StructType(list(USER_SCHEMA.fields) + [StructField("run_id", StringType())])
+    return latest_versions(spark.read.schema(schema).parquet(path)).select(*USER_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reports by day and by segment
 
@@ -308,18 +337,14 @@ def segment_session_report(profiles: DataFrame) -> DataFrame:
 def persist_session_profiles(tables: ClickstreamTables, start: str, end: str | None, path: str) -> DataFrame:
     """Store the session profiles of a date range once, for many tasks to reuse.
 
-    The table is partitioned by ``range_start``/``range_end`` and written with
-    dynamic partition overwrite, so a rerun for the same range replaces its
-    profiles and leaves other ranges alone.  Returns the stored rows read back.
+    The table is partitioned by ``range_start``/``range_end`` and by version;
+    a rerun for the same range appends a newer version, which replaces the
+    range's profiles for every reader and leaves other ranges alone.  Returns
+    the stored rows read back.
     """
     profiles = session_profiles(session_summary(tables.actions, start, end), tables.users)
     tagged = profiles.withColumns({"range_start": F.lit(start), "range_end": F.lit(end or "open")})
-    (
-        tagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("range_start", "range_end")
-        .parquet(path)
-    )
+    append_version(tagged, path, ("range_start", "range_end"))
     return stored_profiles(tables.actions.sparkSession, path, start, end)
 
 
@@ -328,11 +353,11 @@ def stored_profiles(spark, path: str, start: str, end: str | None) -> DataFrame:
     schema = StructType(
         list(SESSION_SCHEMA.fields)
         + [StructField(c, IntegerType() if c == "age" else StringType()) for c in ("age", "professional", "city", "sex")]
-        + [StructField("range_start", StringType()), StructField("range_end", StringType())]
+        + [StructField(c, StringType()) for c in ("range_start", "range_end", "run_id")]
     )
     stored = spark.read.schema(schema).parquet(path)
     hit = (F.col("range_start") == F.lit(start)) & (F.col("range_end") == F.lit(end or "open"))
-    return stored.where(hit).select(*PROFILE_COLUMNS)
+    return latest_versions(stored.where(hit), ("range_start", "range_end")).select(*PROFILE_COLUMNS)
 
 
 def ingest_action_log(actions: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
@@ -340,33 +365,25 @@ def ingest_action_log(actions: DataFrame, typed_path: str, quarantine_path: str)
 
     Rows without a session or a valid date go to the quarantine table, with
     the reason, partitioned by the date text they were filed under.  Both
-    writes use dynamic partition overwrite, so rerunning over the same input
-    replaces its partitions rather than duplicating them.  Returns the typed
+    tables are also partitioned by run: a rerun over the same input appends
+    a newer version of its dates, which replaces them for readers, so rows
+    are never duplicated and nothing stored is deleted.  Returns the typed
     table read back.
     """
-    (
-        typed_actions(actions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(typed_path)
-    )
-    (
-        quarantine_actions(actions)
-        .withColumn("filed_date", F.coalesce(F.col("date"), F.lit("none")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("filed_date")
-        .parquet(quarantine_path)
-    )
+    run = append_version(typed_actions(actions), typed_path, ("date",))
+    rejected = quarantine_actions(actions).withColumn("filed_date", F.coalesce(F.col("date"), F.lit("none")))
+    append_version(rejected, quarantine_path, ("filed_date",), version=run)
     return read_typed_actions(actions.sparkSession, typed_path)
 
 
 def read_typed_actions(spark, path: str) -> DataFrame:
-    """The ingested typed action table, columns in their declared order."""
-    return spark.read.schema(INGESTED_ACTION_SCHEMA).parquet(path).select(*ACTION_COLUMNS)
+    """The ingested typed action table (newest run of each date), columns in declared order."""
+    schema = StructType(list(INGESTED_ACTION_SCHEMA.fields) + [StructField("run_id", StringType())])
+    return latest_versions(spark.read.schema(schema).parquet(path), ("date",)).select(*ACTION_COLUMNS)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    """The quarantined raw rows with their reason."""
-    return spark.read.parquet(path).select(*ACTION_COLUMNS, "reason")
+    """The quarantined raw rows (newest run of each filing date) with their reason."""
+    stored = spark.read.parquet(path)
+    stored = stored.withColumn("filed_date", F.col("filed_date").cast("string"))
+    return latest_versions(stored, ("filed_date",)).select(*ACTION_COLUMNS, "reason")

@@ -12,6 +12,7 @@ system, so written tables survive the loss of any executor.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -43,6 +44,43 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark)}/sessionlens/{name}-{uuid.uuid4().hex}"
 
 
+def run_id() -> str:
+    """A new version label, sortable by creation time and unique across writers."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def append_version(df: DataFrame, path: str, keys: tuple[str, ...] = (), version: str | None = None) -> str:
+    """Append ``df`` to ``path`` as a new version, partitioned by ``keys`` and ``run_id``.
+
+    Nothing already stored is touched: a rerun adds a newer version, and
+    :func:`latest_versions` shows readers only the newest one of each key.
+    Returns the version label.
+    """
+    label = version or run_id()
+    df.withColumn("run_id", F.lit(label)).write.mode("append").partitionBy(*keys, "run_id").parquet(path)
+    return label
+
+
+def latest_versions(stored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of the newest stored version of each key (all keys together when none).
+
+    The newest version per key is an aggregate over partition values only, and
+    the semi join lets the scan skip every older version's files.
+    """
+    newest = stored.groupBy(*keys).agg(F.max("run_id").alias("run_id"))
+    return stored.join(newest, [*keys, "run_id"], "left_semi")
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
 def renamed(df: DataFrame, column_map: dict[str, str] | None) -> DataFrame:
     """Rename columns to the target's names; unmapped columns keep theirs."""
     if not column_map:
@@ -134,17 +172,17 @@ def jdbc_batch_write(
     table: str,
     batch_size: int = 1000,
     properties: dict[str, str] | None = None,
-    mode: str = "append",
     column_types: str | None = None,
     num_connections: int | None = None,
 ) -> None:
-    """Write every row of ``df`` to a database table in batches of ``batch_size``.
+    """Append every row of ``df`` to a database table in batches of ``batch_size``.
 
     Each partition opens one connection and commits its own batches;
-    ``num_connections`` caps the parallelism the database sees.
+    ``num_connections`` caps the parallelism the database sees.  A missing
+    table is created; rows already in the table are left alone.
     """
     out = df if num_connections is None else df.coalesce(num_connections)
-    writer = out.write.mode(mode).option("batchsize", str(batch_size))
+    writer = out.write.mode("append").option("batchsize", str(batch_size))
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, table, properties=properties or {})

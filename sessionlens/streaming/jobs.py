@@ -7,12 +7,14 @@ stop resumes where it left off and each input row is written exactly once.
 No stream drops late rows: sessions and hours stay open for as long as rows
 may arrive.  To keep that from turning into unbounded state, the session,
 report and hourly streams hold no streaming state at all.  Each micro-batch
-writes *partial* aggregates into a table partitioned by ``batch_id``; a
-replayed batch overwrites its own partition (dynamic partition overwrite), so
-the write is idempotent.  Readers merge the partials, which are all
-mergeable (min, max, sum, set union), so the merged table equals the batch
-computation over every row consumed so far.  ``compact_*`` folds the partials
-of past batches into one, bounding the work of readers.
+appends *partial* aggregates into a table partitioned by ``batch_id`` and
+write attempt.  A batch replayed after a failure computes the same rows and
+appends them as another attempt; readers keep one attempt per batch, so each
+input row counts once and nothing stored is ever deleted.  Readers merge the
+partials, which are all mergeable (min, max, sum, set union), so the merged
+table equals the batch computation over every row consumed so far.
+``compact_sessions`` folds the partials of past batches into one table,
+bounding the work of readers.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from sessionlens.operators.filters import filter_sessions
 from sessionlens.operators.report import session_ratio_report
 from sessionlens.operators.sessions import merge_partials, partial_summary, session_profiles
 from sessionlens.sources.schemas import ACTION_COLUMNS, ACTION_SCHEMA
+from sessionlens.sources.sinks import run_id
 
 
 def action_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,15 +54,22 @@ def _run(writer, available_now: bool, timeout: float | None):
 
 
 def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch's rows as a new attempt of that batch."""
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        df.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(run_id())})
+        .write.mode("append")
+        .partitionBy("batch_id", "attempt")
         .parquet(path)
     )
 
 
+def read_partials(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of one attempt per micro-batch (attempts of a batch are equal)."""
+    stored = spark.read.parquet(path)
+    first = stored.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return stored.join(first, ["batch_id", "attempt"], "left_semi")
+
+
 # ---------------------------------------------------------------------------
 # Ingestion
 
@@ -110,7 +120,7 @@ def merge_partial_sessions(partials: DataFrame) -> DataFrame:
 
 def read_stream_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The current session summary table kept by :func:`stream_session_summary`."""
-    return merge_partial_sessions(spark.read.parquet(path).drop("batch_id"))
+    return merge_partial_sessions(read_partials(spark, path).drop("batch_id", "attempt"))
 
 
 def stream_session_summary(
@@ -132,7 +142,7 @@ def stream_session_summary(
 def compact_sessions(spark: SparkSession, path: str, into: str) -> DataFrame:
     """Fold all partials of ``path`` into one partial per session, written to ``into``."""
     merged = read_stream_sessions(spark, path).drop("visit_length")
-    merged.withColumn("batch_id", F.lit(0).cast("bigint")).write.mode("overwrite").partitionBy("batch_id").parquet(into)
+    _write_partial(merged, into, 0)
     return read_stream_sessions(spark, into)
 
 
@@ -168,12 +178,19 @@ def stream_task_report(
         _write_partial(partial_sessions(batch.where(in_range)), sessions_path, batch_id)
         sessions = read_stream_sessions(spark, sessions_path)
         selected = filter_sessions(session_profiles(sessions, users), criteria)
-        session_ratio_report(selected, task_id).write.mode("overwrite").parquet(report_path)
+        _write_partial(session_ratio_report(selected, task_id), report_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _run(writer, available_now, timeout)
 
 
+def read_stream_report(spark: SparkSession, path: str) -> DataFrame:
+    """The current report row kept by :func:`stream_task_report`: that of the latest batch."""
+    rows = read_partials(spark, path)
+    latest = rows.agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, "batch_id", "left_semi").drop("batch_id", "attempt")
+
+
 # ---------------------------------------------------------------------------
 # Hourly counts
 
@@ -210,11 +227,11 @@ def stream_hourly_counts(
 
 def read_stream_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     """The hourly counts kept by :func:`stream_hourly_counts`."""
-    counts = spark.read.parquet(f"{path}/counts").groupBy("hour_start").agg(
+    counts = read_partials(spark, f"{path}/counts").groupBy("hour_start").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("actions", "searches", "clicks", "orders", "payments")]
     )
     distinct = (
-        spark.read.parquet(f"{path}/pairs")
+        read_partials(spark, f"{path}/pairs")
         .select("hour_start", "kind", "value")
         .distinct()
         .groupBy("hour_start")

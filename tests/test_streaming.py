@@ -75,4 +75,4 @@ def test_stream_task_report_equals_batch(spark, landing, data_dir, scratch):
     streams.stream_task_report(
         _stream(spark, folder), t.users, criteria, 1, f"{scratch}/s", f"{scratch}/r", f"{scratch}/cp"
     )
-    assert rows_of(spark.read.parquet(f"{scratch}/r")) == rows_of(job.task_report(full, 1))
+    assert rows_of(streams.read_stream_report(spark, f"{scratch}/r")) == rows_of(job.task_report(full, 1))
