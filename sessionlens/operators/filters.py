@@ -10,7 +10,6 @@ they judge whole sessions, never single actions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sessionlens.functions.criteria import Criteria
 

@@ -13,7 +13,6 @@ import json
 
 import pytest
 
-from sessionlens.operators.categories import top_categories
 from sessionlens.operators.sessions import session_summary
 from sessionlens.plans import job
 from sessionlens.plans.tasks import task_criteria
