@@ -13,8 +13,8 @@ appends them as another attempt; readers keep one attempt per batch, so each
 input row counts once and nothing stored is ever deleted.  Readers merge the
 partials, which are all mergeable (min, max, sum, set union), so the merged
 table equals the batch computation over every row consumed so far.
-``compact_sessions`` folds the partials of past batches into one table,
-bounding the work of readers.
+``compact_sessions`` and ``compact_hourly_counts`` fold the partials of past
+batches into one table, bounding the work of readers.
 """
 
 from __future__ import annotations
@@ -244,6 +244,17 @@ def read_stream_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     return joined.select("hour_start", "actions", "sessions", "users", "searches", "clicks", "orders", "payments")
 
 
+def compact_hourly_counts(spark: SparkSession, path: str, into: str) -> DataFrame:
+    """Fold the hourly partials of ``path`` into one batch at ``into`` and read it back."""
+    counts = read_partials(spark, f"{path}/counts").groupBy("hour_start").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("actions", "searches", "clicks", "orders", "payments")]
+    )
+    pairs = read_partials(spark, f"{path}/pairs").select("hour_start", "kind", "value").distinct()
+    _write_partial(counts, f"{into}/counts", 0)
+    _write_partial(pairs, f"{into}/pairs", 0)
+    return read_stream_hourly_counts(spark, into)
+
+
 def read_ingested(spark: SparkSession, typed_path: str) -> DataFrame:
     """The typed table written by :func:`stream_ingest_actions` (committed files only)."""
     from sessionlens.sources.schemas import INGESTED_ACTION_SCHEMA

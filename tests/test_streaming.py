@@ -64,7 +64,9 @@ def test_stream_sessions_equal_batch_and_survive_restart(spark, landing, scratch
 def test_stream_hourly_counts_equal_batch(spark, landing, scratch):
     t, folder, _ = landing
     streams.stream_hourly_counts(_stream(spark, folder), f"{scratch}/h", f"{scratch}/cp")
-    assert rows_of(streams.read_stream_hourly_counts(spark, f"{scratch}/h")) == rows_of(hourly_action_counts(t.actions))
+    want = rows_of(hourly_action_counts(t.actions))
+    assert rows_of(streams.read_stream_hourly_counts(spark, f"{scratch}/h")) == want
+    assert rows_of(streams.compact_hourly_counts(spark, f"{scratch}/h", f"{scratch}/hc")) == want
 
 
 def test_stream_task_report_equals_batch(spark, landing, data_dir, scratch):
