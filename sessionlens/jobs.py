@@ -52,10 +52,12 @@ def catalog_scan(spark: SparkSession, folder: str, name: str = ACTIONS) -> DataF
 
 
 def actions_by_date(spark: SparkSession, folder: str, start: str = "2025-05-05", end: str | None = "2025-05-25"):
+    """Actions whose stored log date text lies in [start, end]; ``end=None`` leaves it open."""
     return action_ops.actions_by_date(_tables(spark, folder).actions, start, end)
 
 
 def user_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole user dimension, repeated rows and repeated user ids kept."""
     return _user_scan(_tables(spark, folder).users)
 
 
@@ -76,26 +78,32 @@ def stats_sink(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK, ta
 
 
 def normalize_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log with typed dates and times; bad values and empty text become NULL."""
     return action_ops.normalize_actions(_tables(spark, folder).actions)
 
 
 def time_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised actions with day, hour, minute and day-key text of the action time, for grouping."""
     return action_ops.time_keys(action_ops.normalize_actions(_tables(spark, folder).actions))
 
 
 def action_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each timed action placed against its session's first action: before, after, seconds apart."""
     return action_ops.action_offsets(action_ops.normalize_actions(_tables(spark, folder).actions))
 
 
 def relative_day_actions(spark: SparkSession, folder: str, as_of: str = "2025-05-20", days_ago: int = 0):
+    """Actions filed ``days_ago`` days before ``as_of`` (0: that day, 1: the day before)."""
     return action_ops.relative_day_actions(_tables(spark, folder).actions, as_of, days_ago)
 
 
 def late_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions filed under a log date other than the day they happened, with the lag in days."""
     return action_ops.late_actions(_tables(spark, folder).actions)
 
 
 def quarantine_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows ingestion rejects (no session, or no real log date), with the reason."""
     return action_ops.quarantine_actions(_tables(spark, folder).actions)
 
 
@@ -106,19 +114,23 @@ def ingest_action_log(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def unpack_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Packed ``key=value`` session records read into typed columns."""
     return records.unpack_records(_tables(spark, folder).require("packed_session_records"))
 
 
 def pack_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Session profiles of the whole log exported as packed ``key=value`` records."""
     t = _tables(spark, folder)
     return records.pack_records(sessions.session_profiles(sessions.session_summary(t.actions), t.users))
 
 
 def set_packed_field(spark: SparkSession, folder: str, key: str = "sex", value: str = "unknown") -> DataFrame:
+    """Packed records with the first ``key`` entry rewritten to ``key=value``; keys are never added."""
     return records.set_packed_field(_tables(spark, folder).require("packed_session_records"), key, value)
 
 
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with the JSON status in ``extend_info`` decoded to an integer."""
     return dimensions.product_catalog(_tables(spark, folder).require("product_info"))
 
 
@@ -133,47 +145,57 @@ def apply_user_changes(spark: SparkSession, folder: str, target: str | None = No
 
 
 def session_summary(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None):
+    """One row per session: user, keywords, clicked categories, first and last time, duration, steps."""
     return sessions.session_summary(_tables(spark, folder).actions, start, end)
 
 
 def session_keywords(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None):
+    """Each session's distinct non-empty search keywords, sorted."""
     return sessions.session_keywords(_tables(spark, folder).actions, start, end)
 
 
 def session_categories(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None):
+    """Each session's distinct clicked category ids, ascending."""
     return sessions.session_categories(_tables(spark, folder).actions, start, end)
 
 
 def session_visit_length(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None):
+    """Each session's first and last parsed action time and duration in seconds."""
     return sessions.session_visit_length(_tables(spark, folder).actions, start, end)
 
 
 def session_step_length(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None):
+    """Each session's number of action rows of every kind."""
     return sessions.session_step_length(_tables(spark, folder).actions, start, end)
 
 
 def session_profiles(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None):
+    """Session summaries joined to the age, profession, city and sex of each user row."""
     t = _tables(spark, folder)
     return sessions.session_profiles(sessions.session_summary(t.actions, start, end), t.users)
 
 
 def sessions_join_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Session summaries joined to every column of each matching user row."""
     t = _tables(spark, folder)
     return sessions.sessions_join_users(sessions.session_summary(t.actions), t.users)
 
 
 def orphan_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions the user join drops, because their user is NULL or unknown."""
     t = _tables(spark, folder)
     return sessions.orphan_sessions(sessions.session_summary(t.actions), t.users)
 
 
 def multi_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose rows carry two or more user ids: a data-quality finding."""
     return sessions.multi_user_sessions(_tables(spark, folder).actions)
 
 
 def persist_session_profiles(
     spark: SparkSession, folder: str, start: str = "2025-05-05", end: str | None = "2025-05-25", target: str | None = None
 ) -> DataFrame:
+    """Store the profiles of a date range for reuse by many tasks; return them read back."""
     path = target or sinks.new_folder(spark, "session_profiles")
     return job.persist_session_profiles(_tables(spark, folder), start, end, path)
 
@@ -182,26 +204,31 @@ def persist_session_profiles(
 
 
 def filter_age_range(spark: SparkSession, folder: str, lo: int | None = 20, hi: int | None = 30):
+    """Users aged ``lo`` to ``hi`` inclusive; with either bound unset every user passes."""
     return filters.filter_age_range(_tables(spark, folder).users, lo, hi)
 
 
 def filter_in_list(spark: SparkSession, folder: str, column: str = "professional", values: str = "teacher,nurse"):
+    """Users whose profession or city is exactly one of a comma-joined list."""
     return filters.filter_in_list(_tables(spark, folder).users, column, values)
 
 
 def filter_equal(spark: SparkSession, folder: str, sex: str | None = "male") -> DataFrame:
+    """Users whose sex equals the text exactly; unset or empty text passes every user."""
     return filters.filter_equal(_tables(spark, folder).users, sex)
 
 
 def filter_any_overlap(
     spark: SparkSession, folder: str, key_words: str | None = None, category_ids: str | None = None
 ) -> DataFrame:
+    """Sessions sharing a keyword and a clicked category with the given lists (unset lists pass)."""
     return filters.filter_any_overlap(
         sessions.session_summary(_tables(spark, folder).actions), key_words, category_ids
     )
 
 
 def duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
+    """User ids with several rows, which multiply joined sessions, and whether the rows conflict."""
     return activity.duplicate_users(_tables(spark, folder).users)
 
 
@@ -209,60 +236,73 @@ def duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_params(spark: SparkSession, folder: str) -> DataFrame:
+    """Every task's JSON criteria decoded into typed columns, with whether the task is valid."""
     return tasks.task_params(_tables(spark, folder).require("analysis_task"))
 
 
 def invalid_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks whose criteria cannot drive a report, with the first reason that applies."""
     return tasks.invalid_tasks(_tables(spark, folder).require("analysis_task"))
 
 
 def filter_sessions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """The session profiles of task ``task_id`` that meet all its set criteria."""
     t = _tables(spark, folder)
     return job.selected_sessions(t, _criteria(t, task_id))
 
 
 def session_count(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """How many profile rows task ``task_id`` selects."""
     t = _tables(spark, folder)
     return report.session_count(job.selected_sessions(t, _criteria(t, task_id)), task_id)
 
 
 def visit_length_histogram(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """Task ``task_id``'s selected sessions per duration band, empty bands included."""
     t = _tables(spark, folder)
     return report.visit_length_histogram(job.selected_sessions(t, _criteria(t, task_id)), task_id)
 
 
 def step_length_histogram(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """Task ``task_id``'s selected sessions per action-count band, empty bands included."""
     t = _tables(spark, folder)
     return report.step_length_histogram(job.selected_sessions(t, _criteria(t, task_id)), task_id)
 
 
 def visit_length_quantiles(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """Median, 90th and 99th percentile duration of the task's selected sessions (1% rank error)."""
     t = _tables(spark, folder)
     return report.visit_length_quantiles(job.selected_sessions(t, _criteria(t, task_id)), task_id)
 
 
 def session_ratio_report(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """Task ``task_id``'s report row: selected session count and the fifteen band shares."""
     return job.task_report(_tables(spark, folder), task_id)
 
 
 def stage_counts(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """Task ``task_id``'s row counts after the date filter, the summary, the user join and the criteria."""
     return job.stage_counts(_tables(spark, folder), task_id)
 
 
 def session_preview(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK, n: int = 10) -> DataFrame:
+    """The first ``n`` selected profiles of a task in session id order, for a quick look."""
     t = _tables(spark, folder)
     return sessions.session_preview(job.selected_sessions(t, _criteria(t, task_id)), n)
 
 
 def matching_session_actions(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK) -> DataFrame:
+    """The in-range action rows of the sessions task ``task_id`` selects, never multiplied."""
     return job.task_matching_actions(_tables(spark, folder), task_id)
 
 
 def top_categories(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK, n: int = 10) -> DataFrame:
+    """The ``n`` leading categories of a task's matching actions, by clicks, orders, payments."""
     return job.task_top_categories(_tables(spark, folder), task_id, n)
 
 
 def top_categories_per_task(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` leading categories of every valid task, in one plan."""
     return job.top_categories_per_task(_tables(spark, folder), n)
 
 
@@ -283,35 +323,43 @@ def run_all_tasks(spark: SparkSession, folder: str, target: str | None = None) -
 
 
 def daily_session_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored log date: that day's session count and band shares."""
     return job.daily_session_report(_tables(spark, folder).actions)
 
 
 def segment_session_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (sex, profession) segment as stored: profile count and band shares."""
     t = _tables(spark, folder)
     return job.segment_session_report(sessions.session_profiles(sessions.session_summary(t.actions), t.users))
 
 
 def keyword_session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact keyword: sessions and users that searched it, and their mean duration."""
     return activity.keyword_session_stats(sessions.session_summary(_tables(spark, folder).actions))
 
 
 def user_session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: sessions, steps, total duration, first and last action time."""
     return activity.user_session_stats(sessions.session_summary(_tables(spark, folder).actions))
 
 
 def daily_active_users_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log date: estimated distinct users and sessions (within 5%), exact action count."""
     return activity.daily_active_users_approx(_tables(spark, folder).actions)
 
 
 def hourly_action_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clock hour of action time: actions, sessions, users and each kind of action."""
     return activity.hourly_action_counts(_tables(spark, folder).actions)
 
 
 def category_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: sessions that clicked, ordered and paid for it, and the step rates."""
     return categories.category_funnel(_tables(spark, folder).actions)
 
 
 def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: click, order and payment mentions, with its catalog name when known."""
     t = _tables(spark, folder)
     return categories.product_funnel(t.actions, t.require("product_info"))
 
@@ -334,6 +382,7 @@ def stream_ingest_actions(spark: SparkSession, folder: str, target: str | None =
 
 
 def stream_session_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the action files into a session summary table; return it once all are consumed."""
     base = target or sinks.new_folder(spark, "stream_sessions")
     stream = streams.action_stream(spark, _action_source(folder), files_per_batch=1)
     streams.stream_session_summary(stream, f"{base}/sessions", f"{base}/_checkpoint")
@@ -341,6 +390,7 @@ def stream_session_summary(spark: SparkSession, folder: str, target: str | None
 
 
 def stream_task_report(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK, target: str | None = None):
+    """Stream the action files and keep task ``task_id``'s report row current; return the final row."""
     t = _tables(spark, folder)
     criteria = _criteria(t, task_id)
     base = target or sinks.new_folder(spark, "stream_report")
@@ -352,6 +402,7 @@ def stream_task_report(spark: SparkSession, folder: str, task_id: int = DEFAULT_
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the action files into hourly counts; return them once all are consumed."""
     base = target or sinks.new_folder(spark, "stream_hourly")
     stream = streams.action_stream(spark, _action_source(folder), files_per_batch=1)
     streams.stream_hourly_counts(stream, f"{base}/hourly", f"{base}/_checkpoint")
