@@ -78,3 +78,19 @@ def test_stream_task_report_equals_batch(spark, landing, data_dir, scratch):
         _stream(spark, folder), t.users, criteria, 1, f"{scratch}/s", f"{scratch}/r", f"{scratch}/cp"
     )
     assert rows_of(streams.read_stream_report(spark, f"{scratch}/r")) == rows_of(job.task_report(full, 1))
+
+
+def test_stream_task_report_survives_restart(spark, landing, data_dir, scratch, tmp_path):
+    t, _, files = landing
+    tasks = ClickstreamTables.from_folder(spark, os.path.join(data_dir, "odd")).tasks
+    full = ClickstreamTables(actions=t.actions, users=t.users, tasks=tasks)
+    criteria = task_criteria(tasks, 1)
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    paths = (f"{scratch}/s", f"{scratch}/r", f"{scratch}/cp")
+    os.symlink(files[0], staged / "user_visit_action-0.parquet")
+    streams.stream_task_report(_stream(spark, str(staged)), t.users, criteria, 1, *paths)
+    for k in (1, 2):
+        os.symlink(files[k], staged / f"user_visit_action-{k}.parquet")
+    streams.stream_task_report(_stream(spark, str(staged)), t.users, criteria, 1, *paths)
+    assert rows_of(streams.read_stream_report(spark, paths[1])) == rows_of(job.task_report(full, 1))
