@@ -72,11 +72,16 @@ def latest_versions(stored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or ``None`` when nothing was written there yet."""
+    """The Parquet table at ``path``, or ``None`` when no rows were written there yet.
+
+    A folder that only empty writes touched holds no data file, so it counts
+    as not written.
+    """
     try:
         return spark.read.parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 

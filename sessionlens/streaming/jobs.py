@@ -30,7 +30,7 @@ from sessionlens.operators.filters import filter_sessions
 from sessionlens.operators.report import session_ratio_report
 from sessionlens.operators.sessions import merge_partials, partial_summary, session_profiles
 from sessionlens.sources.schemas import ACTION_COLUMNS, ACTION_SCHEMA
-from sessionlens.sources.sinks import run_id
+from sessionlens.sources.sinks import read_parquet_if_exists, run_id
 
 
 def action_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -175,8 +175,13 @@ def stream_task_report(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _write_partial(partial_sessions(batch.where(in_range)), sessions_path, batch_id)
-        sessions = read_stream_sessions(spark, sessions_path)
+        in_batch = batch.where(in_range)
+        _write_partial(partial_sessions(in_batch), sessions_path, batch_id)
+        if read_parquet_if_exists(spark, sessions_path) is None:
+            # Nothing in the task's range has arrived yet: report no sessions.
+            sessions = merge_partial_sessions(partial_sessions(in_batch.limit(0)))
+        else:
+            sessions = read_stream_sessions(spark, sessions_path)
         selected = filter_sessions(session_profiles(sessions, users), criteria)
         _write_partial(session_ratio_report(selected, task_id), report_path, batch_id)
 

@@ -94,3 +94,13 @@ def test_stream_task_report_survives_restart(spark, landing, data_dir, scratch,
         os.symlink(files[k], staged / f"user_visit_action-{k}.parquet")
     streams.stream_task_report(_stream(spark, str(staged)), t.users, criteria, 1, *paths)
     assert rows_of(streams.read_stream_report(spark, paths[1])) == rows_of(job.task_report(full, 1))
+
+
+def test_stream_task_report_before_any_row_in_range(spark, landing, scratch):
+    t, folder, _ = landing
+    from sessionlens.functions.criteria import Criteria
+
+    later = Criteria(start_date="2099-01-01")
+    streams.stream_task_report(_stream(spark, folder), t.users, later, 5, f"{scratch}/s", f"{scratch}/r", f"{scratch}/cp")
+    row = streams.read_stream_report(spark, f"{scratch}/r").collect()[0]
+    assert row.task_id == 5 and row.session_count == 0 and row.visit_length_30m_ratio is None
