@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import licenses, lines, pieces, quality, rules
+from sessionlens.llm import decontamination, jaccard, licenses, lines, pieces, quality, rules, substrings, suffix_tree
 from sessionlens.llm.shared import read_table
 
 
@@ -43,3 +43,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     judged = quality.score(docs, quality.train(docs, read_table(spark, folder, "labels")))
     return judged.select("row.doc_id", "text_score", "metadata_score", "score", "kept")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, by a suffix tree learnt from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tree, counts = suffix_tree.grow(docs.filter(~held_out))
+    scored = suffix_tree.score(docs, tree, counts)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of five-word shingles and the group of near copies it belongs to."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that start earlier in the corpus."""
+    left = substrings.without_repeats(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["length"])
+    return left.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, whole, in part or edited, with where they stand."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -15,16 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.llm.shared import BLANKS, let, lower_ascii, stored
+from sessionlens.llm.shared import BLANKS, let, lower_ascii, row_key, stored
 
 #: Parts into which the occurrences of one line are dealt.
 SLICES = 64
-_NO_ID = -(1 << 63)
-
-
-def _row_key() -> list[Column]:
-    """Names a row by its id and text, so rows that repeat an id stay apart."""
-    return [F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("body")]
 
 
 def _lines(text: Column) -> Column:
@@ -38,7 +32,7 @@ def line_occurrences(docs: DataFrame) -> DataFrame:
     to the case of A-Z.
     """
     keys = F.posexplode(F.transform(_lines(F.col("text")), lambda line: F.btrim(lower_ascii(line), F.lit(BLANKS))))
-    found = docs.select(*_row_key(), keys.alias("position", "key")).filter("key <> ''")
+    found = docs.select(*row_key(), keys.alias("position", "key")).filter("key <> ''")
     hashed = found.select(
         F.xxhash64("key").alias("hash"),
         F.xxhash64(F.lit("line"), "key").alias("hash2"),
@@ -81,7 +75,7 @@ def drop_bitmaps(docs: DataFrame, min_docs: int = 10, keep_first: bool = False)
 
 def without_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
     """Each row of ``docs`` as ``row``, with ``n_lines``, ``n_dropped`` and its remaining ``kept_text``."""
-    rows = docs.select(*_row_key(), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = docs.select(*row_key(), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     marked = rows.join(drop_bitmaps(docs, min_docs, keep_first), ["doc", "body"], "left")
     text = F.col("row.text")
 

@@ -70,3 +70,8 @@ def in_bit_set(bit_words: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which of the 64-bit values the bit set marks."""
     slot = values.view(np.uint64) & np.uint64(len(bit_words) * 64 - 1)
     return (bit_words[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def row_key() -> list[Column]:
+    """``doc`` and ``body`` name a row by its id and text, so rows that repeat an id stay apart; never NULL."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("body")]
