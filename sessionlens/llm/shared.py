@@ -48,22 +48,17 @@ def words(text: Column) -> Column:
 def bit_set(values: DataFrame, column: str, bits: int) -> np.ndarray:
     """A bit set of ``2**bits`` bits that marks the lowest bits of every value.
 
-    The executors build it word by word, so at most ``2**bits / 64`` numbers
+    The executors build it in pieces of 32,768 bits, so ``2**bits / 8`` bytes
     reach the driver, whatever the number of values.  Members are always
     found; other values are taken for members now and then, so it serves as a
     filter before an exact step.
     """
-    slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
-    parts = (
-        values.select(F.shiftright(slot, 6).alias("word"), F.expr("1L").alias("one"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-        .select("word", F.expr("shiftleft(one, bit)").alias("mask"))
-        .groupBy("word")
-        .agg(F.bit_or("mask").alias("mask"))
-        .toPandas()
-    )
-    out = np.zeros(1 << (bits - 6), dtype=np.uint64)
-    out[parts["word"].to_numpy(dtype=np.int64)] = parts["mask"].to_numpy(dtype=np.int64).view(np.uint64)
-    return out
+    slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    pieces = values.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros(((1 << bits) // 32768, 4096), dtype=np.uint8)
+    for piece, found in pieces.toLocalIterator():
+        out[piece - 1] = np.frombuffer(found, dtype=np.uint8)
+    return out.reshape(-1).view(np.uint64)
 
 
 def in_bit_set(bit_words: np.ndarray, values: np.ndarray) -> np.ndarray:
