@@ -51,7 +51,10 @@ def _target(args):
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("sessionlens").getOrCreate()
+    builder = SparkSession.builder.appName("sessionlens").config("spark.sql.session.timeZone", "UTC")
+    if args.catalog:
+        builder = builder.enableHiveSupport()
+    spark = builder.getOrCreate()
     tables = (
         ClickstreamTables.from_catalog(spark) if args.catalog else ClickstreamTables.from_folder(spark, args.tables)
     )

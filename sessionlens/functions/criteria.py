@@ -45,13 +45,14 @@ _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def json_is_object(param: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(param).isNotNull()
+    """True when the whole text is one JSON object, with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), param, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(param).isNotNull() & alone, F.lit(False))
 
 
 def first_element(param: Column, key: str) -> Column:
     """Element 0 of the array under ``key``, NULL when unset or empty."""
-    values = F.from_json(F.get_json_object(param, f"$.{key}"), "array<string>")
+    values = F.try_variant_get(F.try_parse_json(param), f"$.{key}", "array<string>")
     return F.nullif(F.get(values, 0), F.lit(""))
 
 

@@ -31,8 +31,3 @@ def id_list(c: Column | str) -> Column:
     """As :func:`id_pieces`, but NULL or empty text gives NULL."""
     text = _col(c)
     return F.when(F.nullif(text, F.lit("")).isNotNull(), id_pieces(text))
-
-
-def list_text(c: Column | str) -> Column:
-    """A comma-joined text list as ``array<string>``, pieces kept verbatim."""
-    return F.split(_col(c), ",")

@@ -19,18 +19,6 @@ from pyspark.sql import functions as F
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
-# Keys of a packed session profile, in the order they are written.
-PROFILE_KEYS = (
-    "sessionid",
-    "searchKeyWords",
-    "clickCategoryIds",
-    "visitLength",
-    "stepLength",
-    "age",
-    "professional",
-    "city",
-    "sex",
-)
 
 
 def _col(c: Column | str) -> Column:

@@ -16,6 +16,7 @@ ACTION_TIME_FORMAT = "yyyy-M-d H:m:s"
 LOG_DATE_FORMAT = "yyyy-MM-dd"
 
 _FRACTION = r"[.][0-9]+$"
+_ACTION_TIME_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 _LOG_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -29,7 +30,7 @@ def parse_action_time(c: Column | str) -> Column:
     A fractional part is dropped, not rounded.
     """
     text = F.regexp_replace(_col(c), _FRACTION, "")
-    return F.try_to_timestamp(text, F.lit(ACTION_TIME_FORMAT))
+    return F.when(text.rlike(_ACTION_TIME_TEXT), F.try_to_timestamp(text, F.lit(ACTION_TIME_FORMAT)))
 
 
 def parse_log_date(c: Column | str) -> Column:
@@ -44,5 +45,10 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole seconds, NULL when either is NULL."""
-    return F.unix_seconds(end) - F.unix_seconds(start)
+    """``end - start`` in whole seconds on the clock, NULL when either is NULL.
+
+    Both are read as wall-clock times, so a change to summer time in the
+    session's zone adds or takes no hour.
+    """
+    zone = F.current_timezone()
+    return F.unix_seconds(F.from_utc_timestamp(end, zone)) - F.unix_seconds(F.from_utc_timestamp(start, zone))

@@ -376,7 +376,7 @@ def _action_source(folder: str) -> str:
 def stream_ingest_actions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the action files into the typed table; return it once all are consumed."""
     base = target or sinks.new_folder(spark, "stream_ingest")
-    stream = streams.action_stream(spark, _action_source(folder), files_per_batch=1)
+    stream = streams.action_stream(spark, _action_source(folder))
     streams.stream_ingest_actions(stream, f"{base}/actions", f"{base}/quarantine", f"{base}/_checkpoints")
     return streams.read_ingested(spark, f"{base}/actions")
 
@@ -384,7 +384,7 @@ def stream_ingest_actions(spark: SparkSession, folder: str, target: str | None =
 def stream_session_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the action files into a session summary table; return it once all are consumed."""
     base = target or sinks.new_folder(spark, "stream_sessions")
-    stream = streams.action_stream(spark, _action_source(folder), files_per_batch=1)
+    stream = streams.action_stream(spark, _action_source(folder))
     streams.stream_session_summary(stream, f"{base}/sessions", f"{base}/_checkpoint")
     return streams.read_stream_sessions(spark, f"{base}/sessions")
 
@@ -394,7 +394,7 @@ def stream_task_report(spark: SparkSession, folder: str, task_id: int = DEFAULT_
     t = _tables(spark, folder)
     criteria = _criteria(t, task_id)
     base = target or sinks.new_folder(spark, "stream_report")
-    stream = streams.action_stream(spark, _action_source(folder), files_per_batch=1)
+    stream = streams.action_stream(spark, _action_source(folder))
     streams.stream_task_report(
         stream, t.users, criteria, task_id, f"{base}/sessions", f"{base}/report", f"{base}/_checkpoint"
     )
@@ -404,6 +404,6 @@ def stream_task_report(spark: SparkSession, folder: str, task_id: int = DEFAULT_
 def stream_hourly_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the action files into hourly counts; return them once all are consumed."""
     base = target or sinks.new_folder(spark, "stream_hourly")
-    stream = streams.action_stream(spark, _action_source(folder), files_per_batch=1)
+    stream = streams.action_stream(spark, _action_source(folder))
     streams.stream_hourly_counts(stream, f"{base}/hourly", f"{base}/_checkpoint")
     return streams.read_stream_hourly_counts(spark, f"{base}/hourly")

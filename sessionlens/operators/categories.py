@@ -86,20 +86,6 @@ def rank_categories(counts: DataFrame, n: int = 10, by: tuple[str, ...] = ()) ->
     return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
 
-def top_categories(matching_actions: DataFrame, task_id: int, n: int = 10) -> DataFrame:
-    """The ``n`` leading categories among a task's matching actions."""
-    counts = category_mentions(matching_actions).groupBy("category_id").agg(*kind_counts())
-    ranked = rank_categories(counts, n)
-    return ranked.select(
-        F.lit(task_id).cast("bigint").alias("task_id"),
-        "rank",
-        "category_id",
-        "click_count",
-        "order_count",
-        "pay_count",
-    )
-
-
 def session_category_counts(actions: DataFrame, *keys: str) -> DataFrame:
     """Mention counts per (``keys``, session, category), rows without a session dropped.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.functions.criteria import json_is_object
 from sessionlens.sources.schemas import USER_COLUMNS
 
 CHANGEABLE = ("age", "professional", "city", "sex")
@@ -58,7 +59,7 @@ def product_catalog(products: DataFrame) -> DataFrame:
     JSON integer or as a string of decimal digits; otherwise it is NULL.
     """
     info = F.col("extend_info")
-    is_object = F.json_object_keys(info).isNotNull()
+    is_object = json_is_object(info)
     as_number = F.from_json(info, "struct<product_status:bigint>").getField("product_status")
     raw = F.get_json_object(info, "$.product_status")
     # A JSON integer reads as a number; a quoted status must be digits only.

@@ -15,7 +15,7 @@ criteria of each task are joined in as columns.
 
 from __future__ import annotations
 
-import math
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +52,11 @@ from sessionlens.sources.sinks import (
     ParquetTarget,
     append_version,
     latest_versions,
+    read_if_exists,
     read_parquet_if_exists,
 )
 from sessionlens.sources.tables import ClickstreamTables
 
-# The most tasks whose criteria are broadcast to every executor in one pass.
-# Decoded criteria are a few hundred bytes, so a pass stays far below the
-# broadcast limit; larger task tables run in several passes.
-MAX_TASKS_PER_PASS = 5000
 
 REPORT_SCHEMA = StructType(
     [StructField("task_id", LongType()), StructField("session_count", LongType())]
@@ -114,10 +111,11 @@ def stage_counts(tables: ClickstreamTables, task_id: int) -> DataFrame:
     """
     criteria = task_criteria(tables.require("analysis_task"), task_id)
     in_range = actions_by_date(tables.actions, criteria.start_date, criteria.end_date)
+    in_session = F.col("session_id").isNotNull()
     grouped = in_range.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
-        F.array_sort(F.collect_set(F.nullif(F.col("search_keyword"), F.lit("")))).alias("search_keywords"),
-        F.array_sort(F.collect_set("click_category_id")).alias("click_category_ids"),
+        F.array_sort(F.collect_set(F.when(in_session, F.nullif(F.col("search_keyword"), F.lit(""))))).alias("search_keywords"),
+        F.array_sort(F.collect_set(F.when(in_session, F.col("click_category_id")))).alias("click_category_ids"),
         F.count(F.lit(1)).alias("step_length"),
     )
     user_test = F.lit(True)
@@ -168,16 +166,6 @@ def task_top_categories(tables: ClickstreamTables, task_id: int, n: int = 10) ->
 _CRITERIA_PREFIX = "c_"
 
 
-def _task_passes(valid: DataFrame) -> list[DataFrame]:
-    """Split the valid tasks into passes of at most about ``MAX_TASKS_PER_PASS``."""
-    n = valid.count()
-    passes = max(1, math.ceil(n / MAX_TASKS_PER_PASS))
-    if passes == 1:
-        return [valid]
-    bucket = F.pmod(F.xxhash64("task_id"), F.lit(passes))
-    return [valid.where(bucket == F.lit(k)) for k in range(passes)]
-
-
 def log_dates(actions: DataFrame) -> DataFrame:
     """The distinct stored log dates, one row per day.
 
@@ -190,8 +178,9 @@ def log_dates(actions: DataFrame) -> DataFrame:
 def tag_by_task(df: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
     """Rows of ``df`` tagged with each task whose stored date range holds their ``date``.
 
-    The range test runs on ``dates``, the distinct log dates, against the
-    broadcast task table; the resulting task-by-date table is joined to
+    The range test runs on ``dates``, the distinct log dates, which the
+    calendar bounds however long the log is; so they are broadcast and the
+    task table stays where it is.  The resulting task-by-date table is joined to
     ``df`` on ``date``, an equi-join that adaptive execution broadcasts once
     it has measured the task-by-date table.
     """
@@ -199,7 +188,7 @@ def tag_by_task(df: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
     in_range = (F.col("date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))
     )
-    task_dates = dates.join(F.broadcast(ranges), in_range, "inner").select("date", "task_id")
+    task_dates = ranges.join(F.broadcast(dates), in_range, "inner").select("date", "task_id")
     return df.join(task_dates, "date", "inner")
 
 
@@ -226,26 +215,19 @@ def _selected_by_task(tables: ClickstreamTables, tasks: DataFrame) -> DataFrame:
     attrs = tables.users.select("user_id", "age", "professional", "city", "sex")
     profiles = sessions.join(attrs, "user_id", "inner")
     criteria = tasks.select("task_id", *[F.col(c).alias(_CRITERIA_PREFIX + c) for c in PARAM_KEYS])
-    selected = profiles.join(F.broadcast(criteria), "task_id", "inner").where(
+    selected = profiles.join(criteria, "task_id", "inner").where(
         criteria_columns_predicate(_CRITERIA_PREFIX)
     )
     return selected.select("task_id", *PROFILE_COLUMNS)
 
 
 def all_task_reports(tables: ClickstreamTables, tasks: DataFrame | None = None) -> DataFrame:
-    """Report rows of every valid task (or of the given decoded tasks), one plan per pass."""
+    """Report rows of every valid task (or of the given decoded tasks), in one plan."""
     valid = valid_task_criteria(tables.require("analysis_task")) if tasks is None else tasks
-    reports = []
-    for part in _task_passes(valid):
-        selected = _selected_by_task(tables, part)
-        counts = selected.groupBy("task_id").agg(*band_count_aggregates())
-        # Tasks without a matching session still get a row: count 0, NULL ratios.
-        complete = part.select("task_id").join(counts, "task_id", "left").na.fill(0)
-        reports.append(ratios_from_counts(complete, ["task_id"]))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    counts = _selected_by_task(tables, valid).groupBy("task_id").agg(*band_count_aggregates())
+    # Tasks without a matching session still get a row: count 0, NULL ratios.
+    complete = valid.select("task_id").join(counts, "task_id", "left").na.fill(0)
+    return ratios_from_counts(complete, ["task_id"])
 
 
 def run_all_tasks(tables: ClickstreamTables, target: ParquetTarget | JdbcTarget, invalid_path: str) -> DataFrame:
@@ -255,7 +237,8 @@ def run_all_tasks(tables: ClickstreamTables, target: ParquetTarget | JdbcTarget,
     ``invalid_path``, each (task, reason) once however often the job runs.  A task
     whose row the target already holds is skipped, so a restart after a stop
     appends only the missing tasks, none twice; each append is one write job,
-    committed as a whole.  Returns the target read back.
+    committed as a whole.  Returns one row of the target for each valid task,
+    also where single runs have added more.
     """
     spark = tables.actions.sparkSession
     tasks = tables.require("analysis_task")
@@ -265,15 +248,11 @@ def run_all_tasks(tables: ClickstreamTables, target: ParquetTarget | JdbcTarget,
         invalid = invalid.join(listed, ["task_id", "reason"], "left_anti")
     invalid.write.mode("append").parquet(invalid_path)
     valid = valid_task_criteria(tasks)
-    try:
-        done = target.read(spark).select("task_id")
-        pending = valid.join(done, "task_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        pending = valid
+    key = (target.column_map or {}).get("task_id", "task_id")
+    stored = read_if_exists(spark, target)
+    pending = valid if stored is None else valid.join(stored.select(F.col(key).alias("task_id")), "task_id", "left_anti")
     target.append(all_task_reports(tables, pending))
-    return target.read(spark)
+    return target.read(spark).join(valid.select(F.col("task_id").alias(key)), key, "left_semi").dropDuplicates([key])
 
 
 def top_categories_per_task(tables: ClickstreamTables, n: int = 10) -> DataFrame:
@@ -285,18 +264,14 @@ def top_categories_per_task(tables: ClickstreamTables, n: int = 10) -> DataFrame
     """
     valid = valid_task_criteria(tables.require("analysis_task"))
     daily = session_category_counts(tables.actions.where(F.col("date").isNotNull()), "date")
-    out = None
-    for part in _task_passes(valid):
-        selected_ids = _selected_by_task(tables, part).select("task_id", "session_id")
-        matching = tag_by_task(daily, part, log_dates(tables.actions)).join(selected_ids, ["task_id", "session_id"], "left_semi")
-        counts = matching.groupBy("task_id", "category_id").agg(
-            *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
-        )
-        ranked = rank_categories(counts, n, by=("task_id",)).select(
-            "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
-        )
-        out = ranked if out is None else out.unionByName(ranked)
-    return out
+    selected_ids = _selected_by_task(tables, valid).select("task_id", "session_id")
+    matching = tag_by_task(daily, valid, log_dates(tables.actions)).join(selected_ids, ["task_id", "session_id"], "left_semi")
+    counts = matching.groupBy("task_id", "category_id").agg(
+        *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
+    )
+    return rank_categories(counts, n, by=("task_id",)).select(
+        "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
+    )
 
 
 def store_user_version(users: DataFrame, path: str) -> DataFrame:
@@ -360,30 +335,37 @@ def stored_profiles(spark, path: str, start: str, end: str | None) -> DataFrame:
     return latest_versions(stored.where(hit), ("range_start", "range_end")).select(*PROFILE_COLUMNS)
 
 
-def ingest_action_log(actions: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
+def load_label(actions: DataFrame) -> str:
+    """Names a load by the files it reads, so that loading the same files again is a rerun."""
+    return hashlib.sha256("\n".join(sorted(actions.inputFiles())).encode()).hexdigest()[:16]
+
+
+def ingest_action_log(actions: DataFrame, typed_path: str, quarantine_path: str, load: str | None = None) -> DataFrame:
     """Load the raw log into a typed table partitioned by log date.
 
     Rows without a session or a valid date go to the quarantine table, with
     the reason, partitioned by the date text they were filed under.  Both
-    tables are also partitioned by run: a rerun over the same input appends
-    a newer version of its dates, which replaces them for readers, so rows
-    are never duplicated and nothing stored is deleted.  Returns the typed
-    table read back.
+    tables are also partitioned by load and run.  Another load of a stored day
+    adds its rows; a rerun of the same load appends a newer version, which
+    replaces that load's rows for readers, so none count twice and nothing
+    stored is deleted.  ``load`` names the load; by default the files read do.
+    Returns the typed table read back.
     """
-    run = append_version(typed_actions(actions), typed_path, ("date",))
+    label = F.lit(load or load_label(actions))
+    run = append_version(typed_actions(actions).withColumn("load_id", label), typed_path, ("date", "load_id"))
     rejected = quarantine_actions(actions).withColumn("filed_date", F.coalesce(F.col("date"), F.lit("none")))
-    append_version(rejected, quarantine_path, ("filed_date",), version=run)
+    append_version(rejected.withColumn("load_id", label), quarantine_path, ("filed_date", "load_id"), version=run)
     return read_typed_actions(actions.sparkSession, typed_path)
 
 
 def read_typed_actions(spark, path: str) -> DataFrame:
-    """The ingested typed action table (newest run of each date), columns in declared order."""
-    schema = StructType(list(INGESTED_ACTION_SCHEMA.fields) + [StructField("run_id", StringType())])
-    return latest_versions(spark.read.schema(schema).parquet(path), ("date",)).select(*ACTION_COLUMNS)
+    """The ingested typed action table (newest run of each date and load), columns in declared order."""
+    schema = StructType(list(INGESTED_ACTION_SCHEMA.fields) + [StructField(c, StringType()) for c in ("load_id", "run_id")])
+    return latest_versions(spark.read.schema(schema).parquet(path), ("date", "load_id")).select(*ACTION_COLUMNS)
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    """The quarantined raw rows (newest run of each filing date) with their reason."""
+    """The quarantined raw rows (newest run of each filing date and load) with their reason."""
     stored = spark.read.parquet(path)
-    stored = stored.withColumn("filed_date", F.col("filed_date").cast("string"))
-    return latest_versions(stored, ("filed_date",)).select(*ACTION_COLUMNS, "reason")
+    stored = stored.withColumns({c: F.col(c).cast("string") for c in ("filed_date", "load_id")})
+    return latest_versions(stored, ("filed_date", "load_id")).select(*ACTION_COLUMNS, "reason")

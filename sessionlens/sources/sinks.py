@@ -86,6 +86,11 @@ def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_if_exists(spark: SparkSession, target: ParquetTarget | JdbcTarget) -> DataFrame | None:
+    """The rows of a report table, or ``None`` when it is a Parquet folder without any yet."""
+    return read_parquet_if_exists(spark, target.path) if isinstance(target, ParquetTarget) else target.read(spark)
+
+
 def renamed(df: DataFrame, column_map: dict[str, str] | None) -> DataFrame:
     """Rename columns to the target's names; unmapped columns keep theirs."""
     if not column_map:
@@ -118,7 +123,7 @@ class JdbcTarget:
 
     url: str
     table: str = "session_aggr_stat"
-    properties: dict[str, str] = field(default_factory=dict)
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
     column_map: dict[str, str] | None = None
     column_types: str | None = None
     batch_size: int = 1000
@@ -186,7 +191,7 @@ def jdbc_batch_write(
     ``num_connections`` caps the parallelism the database sees.  A missing
     table is created; rows already in the table are left alone.
     """
-    out = df if num_connections is None else df.coalesce(num_connections)
+    out = df if num_connections is None else df.repartition(num_connections)
     writer = out.write.mode("append").option("batchsize", str(batch_size))
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)

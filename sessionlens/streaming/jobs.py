@@ -9,7 +9,7 @@ may arrive.  To keep that from turning into unbounded state, the session,
 report and hourly streams hold no streaming state at all.  Each micro-batch
 appends *partial* aggregates into a table partitioned by ``batch_id`` and
 write attempt.  A batch replayed after a failure computes the same rows and
-appends them as another attempt; readers keep one attempt per batch, so each
+appends them as another attempt; readers keep one finished attempt per batch, so each
 input row counts once and nothing stored is ever deleted.  Readers merge the
 partials, which are all mergeable (min, max, sum, set union), so the merged
 table equals the batch computation over every row consumed so far.
@@ -53,21 +53,30 @@ def _run(writer, available_now: bool, timeout: float | None):
     return query
 
 
+def _finished(path: str) -> str:
+    """Where the finished attempts of the partials at ``path`` are listed."""
+    return f"{path.rstrip('/')}-finished"
+
+
+#: Batch number of compacted partials; those of streams begin at 0.
+COMPACTED = -1
+
+
 def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's rows as a new attempt of that batch."""
-    (
-        df.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(run_id())})
-        .write.mode("append")
-        .partitionBy("batch_id", "attempt")
-        .parquet(path)
-    )
+    """Append one micro-batch's rows as a new attempt of that batch, then list the attempt as finished."""
+    attempt = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(run_id())}
+    df.withColumns(attempt).write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
+    df.sparkSession.range(1).select(*[c.alias(n) for n, c in attempt.items()]).write.mode("append").parquet(_finished(path))
 
 
 def read_partials(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of one attempt per micro-batch (attempts of a batch are equal)."""
-    stored = spark.read.parquet(path)
-    first = stored.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return stored.join(first, ["batch_id", "attempt"], "left_semi")
+    """The rows of one finished attempt per micro-batch.
+
+    Finished attempts of a batch are equal; one that a stop cut short is not
+    listed, so its rows never stand in for the whole batch.
+    """
+    first = spark.read.parquet(_finished(path)).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(path).join(first, ["batch_id", "attempt"], "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -142,7 +151,7 @@ def stream_session_summary(
 def compact_sessions(spark: SparkSession, path: str, into: str) -> DataFrame:
     """Fold all partials of ``path`` into one partial per session, written to ``into``."""
     merged = read_stream_sessions(spark, path).drop("visit_length")
-    _write_partial(merged, into, 0)
+    _write_partial(merged, into, COMPACTED)
     return read_stream_sessions(spark, into)
 
 
@@ -255,8 +264,8 @@ def compact_hourly_counts(spark: SparkSession, path: str, into: str) -> DataFram
         *[F.sum(c).cast("bigint").alias(c) for c in ("actions", "searches", "clicks", "orders", "payments")]
     )
     pairs = read_partials(spark, f"{path}/pairs").select("hour_start", "kind", "value").distinct()
-    _write_partial(counts, f"{into}/counts", 0)
-    _write_partial(pairs, f"{into}/pairs", 0)
+    _write_partial(counts, f"{into}/counts", COMPACTED)
+    _write_partial(pairs, f"{into}/pairs", COMPACTED)
     return read_stream_hourly_counts(spark, into)
 
 

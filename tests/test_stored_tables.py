@@ -40,7 +40,9 @@ def test_ingest_splits_every_row_once_and_reruns_replace(spark, odd, scratch):
     assert again.count() + rejected.count() == t.actions.count()
     assert set(os.listdir(typed_path)) >= {"date=2025-05-01"}
     # The rerun added a newer version beside the first; nothing was deleted.
-    runs = [d for d in os.listdir(f"{typed_path}/date=2025-05-01") if d.startswith("run_id=")]
+    loads = [d for d in os.listdir(f"{typed_path}/date=2025-05-01") if d.startswith("load_id=")]
+    assert len(loads) == 1
+    runs = [d for d in os.listdir(f"{typed_path}/date=2025-05-01/{loads[0]}") if d.startswith("run_id=")]
     assert len(runs) == 2
 
 
