@@ -16,8 +16,10 @@ encoded, so that decoding returns every text exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,26 @@ from pyspark.sql import functions as F
 from sessionlens.llm.hashing import chunks
 
 SPACE = "▁"
+#: Lengths that any characters may end.
+_SHORT = (2, 1)
 #: Pieces never join a blank to what stands before it, so a text falls apart into these runs.
 _RUN = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+_NEVER = float("-inf")
+#: Runs of at most so many characters are remembered.
+_SHORT_RUN = 64
+
+
+def _path(last: list[str], at: int) -> list[str]:
+    """The pieces of the best segmentation that ends at ``at``."""
+    path = []
+    while at > 0:
+        path.append(last[at])
+        at -= len(last[at])
+    return path[::-1]
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """The pieces of a SentencePiece BPE model with byte fallback: ids, merge scores, and each id's bytes."""
@@ -61,9 +79,14 @@ class PieceModel:
 class Encoder:
     """Encodes texts with a :class:`PieceModel`; remembers the runs and pairs it has met, up to a fixed number."""
 
-    def __init__(self, model: PieceModel, remembered: int = 400_000, commit_after: int = 64):
+    def __init__(self, model: PieceModel, remembered: int = 800_000, commit_after: int = 64):
         self.model = model
         self.longest = max(map(len, model.ids), default=1)
+        #: The lengths of the pieces that can end in three given characters, longest first.
+        self.endings: dict[str, tuple[int, ...]] = {}
+        for size in sorted({len(p) for p in model.ids if len(p) > 2}):
+            for end in {p[-3:] for p in model.ids if len(p) == size}:
+                self.endings[end] = (size, *self.endings.get(end, _SHORT))
         self.remembered = remembered
         self.commit_after = commit_after
         self.runs: dict[str, bytes] = {}
@@ -73,67 +96,81 @@ class Encoder:
         """Whether merging the characters of the two pieces gives back the two pieces."""
         known = self.pairs.get((left, right))
         if known is None:
-            parts, scores = [*left, *right], self.model.scores
-            while True:
-                best, at = max(((scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores), default=(0, 1))
-                if at > 0:
-                    break
-                parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+            parts, edge, score = [*left, *right], len(left), self.model.scores.get
+            joined = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+            # The best merge comes first, the leftmost of equals; one across the edge undoes the pair.
+            while joined and (best := max(joined)) > _NEVER and (at := joined.index(best)) != edge - 1:
+                parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                edge -= at < edge
+                del joined[at]
+                if at:
+                    joined[at - 1] = score(parts[at - 1] + parts[at], _NEVER)
+                if at < len(joined):
+                    joined[at] = score(parts[at] + parts[at + 1], _NEVER)
             if len(self.pairs) >= self.remembered:
                 self.pairs.clear()
-            known = self.pairs[left, right] = parts == [left, right]
+            known = self.pairs[left, right] = parts == [left, right] and joined == [_NEVER]
         return known
 
+    def _search(self, run: str, last: list[str], done: int, until: int) -> None:
+        """Add to ``last``, the last pieces of the best segmentations from ``done`` on, up to the end ``until``."""
+        ids, endings, pairs = self.model.ids, self.endings, self.pairs
+        for end in range(done + len(last), until + 1):
+            for size in endings.get(run[max(end - 3, 0) : end], _SHORT):
+                begin = end - size - done
+                if begin < 0:
+                    continue
+                piece = run[end - size : end]
+                if size == 1 or piece in ids:
+                    before = last[begin]
+                    known = pairs.get((before, piece)) if before else True
+                    if known or known is None and self._stable(before, piece):
+                        break
+            last.append(piece)
+
     def segments(self, run: str) -> Iterator[str]:
         """The pieces of a run of characters, each given out as soon as it is final."""
-        ids, last, done = self.model.ids, {0: ""}, 0
-        for end in range(1, len(run) + 1):
-            for begin in range(max(done, end - self.longest), end):
-                piece = run[begin:end]
-                if (piece in ids or end - begin == 1) and (not begin or self._stable(last[begin], piece)):
-                    last[end] = piece
-                    break
-            if len(last) > self.commit_after + self.longest or end == len(run):
-                live = {end} if end == len(run) else set(range(end - self.longest + 1, end + 1))
-                while len(live) > 1:
-                    far = max(live)
-                    live.remove(far)
-                    live.add(far - len(last[far]))
-                meet = at = live.pop()
-                path = []
-                while at > done:
-                    path.append(last[at])
-                    at -= len(last[at])
-                yield from reversed(path)
-                for old in range(done, meet):
-                    last.pop(old, None)
-                done = meet
-
-    def _ids(self, run: str) -> bytes:
+        last, done, ahead = [""], 0, self.commit_after
+        while done < len(run):
+            end = min(done + ahead + self.longest, len(run))
+            self._search(run, last, done, end)
+            live = {end - done} if end == len(run) else set(range(len(last) - self.longest, len(last)))
+            while len(live) > 1:
+                far = max(live)
+                live.remove(far)
+                live.add(far - len(last[far]))
+            meet = live.pop()
+            yield from _path(last, meet)
+            # Paths that have not met yet are followed further ahead.
+            last, done, ahead = last[meet:], done + meet, self.commit_after if meet else 2 * ahead
+
+    def _ids(self, pieces: Iterable[str]) -> bytes:
         out = []
-        for piece in self.segments(run):
+        for piece in pieces:
             known = self.model.ids.get(piece)
             out += [known] if known is not None else [self.model.first_byte + b for b in piece.encode()]
-        return np.array(out, dtype=np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as 32-bit numbers end to end."""
-        if not text:
-            return b""
-        literal = np.array([self.model.first_byte + b for b in SPACE.encode()], dtype=np.int32).tobytes()
-        out, runs = [], self.runs
-        for k, part in enumerate(text.split(SPACE)):
-            out += [literal] if k else []
-            for run in _RUN.findall(("" if k else SPACE) + part.replace(" ", SPACE)):
-                found = runs.get(run)
-                if found is None:
-                    found = self._ids(run)
-                    if len(run) <= 64:
-                        if len(runs) >= self.remembered:
-                            runs.clear()
-                        runs[run] = found
-                out.append(found)
-        return b"".join(out)
+        return array("i", out).tobytes()
+
+    def _learn(self, runs: set[str]) -> None:
+        """Remember the ids of short runs: in sorted order, each search goes on where the run leaves the one before."""
+        new = runs - self.runs.keys()
+        if len(self.runs) + len(new) > self.remembered:
+            self.runs, new = {}, runs
+        before, last = "", [""]
+        for run in sorted(new):
+            same = len(commonprefix((before, run)))
+            del last[same + 1 :]
+            self._search(run, last, 0, len(run))
+            self.runs[run] = self._ids(_path(last, len(run)))
+            before = run
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers end to end."""
+        literal = array("i", [self.model.first_byte + b for b in SPACE.encode()]).tobytes()
+        parts = [[_RUN.findall((SPACE if not k else "") + part.replace(" ", SPACE)) for k, part in enumerate(t.split(SPACE))] if t else [] for t in texts]
+        self._learn({run for text in parts for part in text for run in part if len(run) <= _SHORT_RUN})
+        runs = self.runs
+        return [literal.join([b"".join([runs[r] if len(r) <= _SHORT_RUN else self._ids(self.segments(r)) for r in part]) for part in text]) for text in parts]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the blank that encoding puts before it."""
@@ -165,7 +202,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         encoder = _encoder(shipped.value)
         for batch in chunks(batches, most=8_000_000):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            packed = [encoder.encode(t) for t in texts]
+            packed = encoder.encode(texts)
             ids = [np.frombuffer(p, dtype=np.int32) for p in packed]
             restored = [encoder.decode(i) == t for i, t in zip(ids, texts)]
             ends = np.cumsum([0, *map(len, ids)])

@@ -163,8 +163,11 @@ def test_long_runs_and_block_characters(model_file):
     library = sentencepiece.SentencePieceProcessor(model_file=model_file)
     encoder = pieces.Encoder(pieces.PieceModel.load(model_file), remembered=50)
     long = "".join(random.Random(1).choices("abcdest=-012é汉", k=5000))
-    assert np.frombuffer(encoder.encode(long), np.int32).tolist() == library.encode(long)
-    assert encoder.decode(np.frombuffer(encoder.encode("a ▁ b▁"), np.int32)) == "a ▁ b▁"
+    texts = [long, "a ▁ b▁", "", "abcd abce", *long[:900].split("t")]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        ids = np.frombuffer(ids, np.int32)
+        assert encoder.decode(ids) == text
+        assert "▁" in text or ids.tolist() == library.encode(text)
 
 
 def test_quality_classifier_on_held_out_documents(spark):
