@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import activity, categories, dimensions, records
+from sessionlens.operators import activity, categories, dimensions, linking, records, shopping, visits
 from sessionlens.operators import actions as action_ops
 from sessionlens.operators import filters, report, sessions
 from sessionlens.plans import job, tasks
@@ -181,6 +181,12 @@ def sessions_join_users(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.sessions_join_users(sessions.session_summary(t.actions), t.users)
 
 
+def historical_session_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """All sessions with their user's attributes as they stood when the session began."""
+    t = _tables(spark, folder)
+    return sessions.historical_session_profiles(sessions.session_summary(t.actions), t.users, t.require("user_profile_changes"))
+
+
 def orphan_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions the user join drops, because their user is NULL or unknown."""
     t = _tables(spark, folder)
@@ -301,6 +307,11 @@ def top_categories(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK
     return job.task_top_categories(_tables(spark, folder), task_id, n)
 
 
+def top_sessions_per_category(spark: SparkSession, folder: str, task_id: int = DEFAULT_TASK, n: int = 10) -> DataFrame:
+    """For each of a task's leading categories, the selected sessions that clicked it most."""
+    return job.top_sessions_per_category(_tables(spark, folder), task_id, n)
+
+
 def top_categories_per_task(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` leading categories of every valid task, in one plan."""
     return job.top_categories_per_task(_tables(spark, folder), n)
@@ -364,6 +375,45 @@ def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return categories.product_funnel(t.actions, t.require("product_info"))
 
 
+def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that users ordered and have not paid for since, to send reminders."""
+    return shopping.unpaid_orders(_tables(spark, folder).actions)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """How often two products are ordered together, and how far that exceeds chance."""
+    return shopping.products_bought_together(_tables(spark, folder).actions)
+
+
+def city_top_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The ``n`` most clicked products of each city, with their catalog names."""
+    t = _tables(spark, folder)
+    return shopping.city_top_products(t.actions, t.require("product_info"), n)
+
+
+# --- visits ----------------------------------------------------------------
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How visitors move from page to page within a session."""
+    return visits.page_transitions(_tables(spark, folder).actions)
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users first seen on each day, the share active again on each later day."""
+    return visits.user_retention(_tables(spark, folder).actions)
+
+
+def log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, incomplete, unreadable and misdated rows per log date, to judge the log before use."""
+    return visits.log_quality_report(_tables(spark, folder).actions)
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of user accounts that shared sessions tie together."""
+    return linking.linked_accounts(_tables(spark, folder).actions)
+
+
 # --- streams ---------------------------------------------------------------
 
 

@@ -18,6 +18,7 @@ from sessionlens.functions.times import (
     parse_log_date,
     whole_seconds_between,
 )
+from sessionlens.operators.linking import join_splitting_hot_keys
 from sessionlens.sources.schemas import ACTION_COLUMNS
 
 _TEXT_COLUMNS = (
@@ -102,13 +103,11 @@ def action_offsets(normalized: DataFrame) -> DataFrame:
     """Place each action relative to the start of its session.
 
     The session start is an aggregate joined back on ``session_id`` rather
-    than a window: a window puts a whole session in one task, while the
-    aggregate combines map-side and adaptive execution can split a hot
-    session across tasks in the join.
+    than a window, which would put a whole session in one task.
     """
     rows = normalized.where(F.col("session_id").isNotNull()).select("session_id", "action_time")
     starts = rows.groupBy("session_id").agg(F.min("action_time").alias("session_start"))
-    joined = rows.join(starts, "session_id", "inner")
+    joined = join_splitting_hot_keys(rows, starts, "session_id")
     return with_time_offset(joined, "action_time", "session_start").select(
         "session_id",
         "action_time",
@@ -131,15 +130,14 @@ def relative_day_actions(actions: DataFrame, as_of: _dt.date | str, days_ago: in
     return actions.where(F.col("date") == F.lit(day))
 
 
-def late_actions(actions: DataFrame) -> DataFrame:
-    """Actions filed under a log date other than the day they happened.
+def lag_days() -> Column:
+    """The stored date minus the day of the action time; NULL when either cannot be read."""
+    return F.datediff(parse_log_date("date"), F.to_date(parse_action_time("action_time")))
 
-    ``lag_days`` is the stored date minus the day of the action time.
-    """
-    filed = parse_log_date("date")
-    happened = F.to_date(parse_action_time("action_time"))
-    lag = F.datediff(filed, happened)
-    return actions.withColumn("lag_days", lag).where(F.col("lag_days") != 0)
+
+def late_actions(actions: DataFrame) -> DataFrame:
+    """Actions filed under a log date other than the day they happened, with ``lag_days``."""
+    return actions.withColumn("lag_days", lag_days()).where(F.col("lag_days") != 0)
 
 
 def rejection_reason(actions: DataFrame) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.idlists import id_pieces
+from sessionlens.operators.linking import join_splitting_hot_keys
 
 CLICK, ORDER, PAY = "click", "order", "pay"
 
@@ -62,8 +63,7 @@ def matching_session_actions(actions_in_range: DataFrame, selected: DataFrame) -
     A left semi join never multiplies an action, even when its session was
     selected through several user rows.
     """
-    ids = selected.select("session_id")
-    return actions_in_range.join(ids, "session_id", "left_semi").select(*actions_in_range.columns)
+    return join_splitting_hot_keys(actions_in_range, selected.select("session_id"), "session_id", "left_semi").select(*actions_in_range.columns)
 
 
 def rank_categories(counts: DataFrame, n: int = 10, by: tuple[str, ...] = ()) -> DataFrame:

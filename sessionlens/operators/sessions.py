@@ -10,11 +10,12 @@ views below (keywords only, categories only, ...) cost only what they read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.times import parse_action_time, whole_seconds_between
 from sessionlens.operators.actions import actions_by_date
+from sessionlens.operators.linking import join_splitting_hot_keys
 from sessionlens.sources.schemas import PROFILE_ATTRIBUTES, SESSION_COLUMNS, USER_COLUMNS
 
 
@@ -140,10 +141,30 @@ def session_profiles(sessions: DataFrame, users: DataFrame) -> DataFrame:
     return sessions.join(attrs, "user_id", "inner").select(*SESSION_COLUMNS, *PROFILE_ATTRIBUTES)
 
 
+def historical_session_profiles(sessions: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
+    """As :func:`session_profiles`, with each attribute as it stood when the session began.
+
+    ``users`` holds the state before all ``changes``.  The changes of a user
+    become spans of time with the latest value of each attribute; a session
+    falls into one span at most, so it never multiplies.  Of changes made at
+    the same moment the one of largest ``change_id`` counts.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("changed_at", "change_id")
+    latest = [F.last(c, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias(f"new_{c}") for c in PROFILE_ATTRIBUTES]
+    spans = changes.dropna(subset=["user_id", "changed_at"]).select(
+        F.col("user_id").alias("changed_user"), "changed_at", F.lead("changed_at").over(in_order).alias("until"), *latest
+    )
+    began = F.col("start_time")
+    then = (F.col("user_id") == F.col("changed_user")) & (began >= F.col("changed_at")) & (F.col("until").isNull() | (began < F.col("until")))
+    return session_profiles(sessions, users).join(spans, then, "left").select(
+        *SESSION_COLUMNS, *[F.coalesce(f"new_{c}", c).alias(c) for c in PROFILE_ATTRIBUTES]
+    )
+
+
 def orphan_sessions(sessions: DataFrame, users: DataFrame) -> DataFrame:
     """Sessions the user join drops: NULL user (``no_user``) or unknown (``unknown_user``)."""
     known = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    orphans = sessions.join(known, "user_id", "left_anti")
+    orphans = join_splitting_hot_keys(sessions, known, "user_id", "left_anti")
     reason = F.when(F.col("user_id").isNull(), F.lit("no_user")).otherwise(F.lit("unknown_user"))
     return orphans.select("session_id", "user_id", "step_length", reason.alias("reason"))
 

@@ -7,17 +7,16 @@ the whole-session predicates, and one global aggregate that yields the count
 and all fifteen band counts.  Only the task's criteria and the one report row
 cross the driver.
 
-Many tasks run as one plan, not a loop: each action is tagged with the tasks
-whose date range holds its log date (an equi-join on ``date`` against a small
-task-by-date table), sessions are summarised per (task, session), and the
-criteria of each task are joined in as columns.
+Many tasks run as one plan, not a loop: sessions are summarised once for each
+distinct date range among the tasks, and the criteria of each task are joined
+in as columns and counted before anything is shuffled again.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -103,41 +102,42 @@ def run_task(tables: ClickstreamTables, task_id: int, target: ParquetTarget | Jd
 def stage_counts(tables: ClickstreamTables, task_id: int) -> DataFrame:
     """Row counts of one task after the date filter, the summary, the join and the criteria.
 
-    One scan of the actions: the session aggregate keeps the NULL-session
-    group so its steps still count as actions in range, and users are first
-    reduced to one row per id holding how many user rows there are and how
-    many pass the user criteria.  The join is then one-to-one, and
-    ``profiles`` and ``matched`` are sums over sessions.
+    One scan of the actions.  Sessions are counted per user, and users per id,
+    before the two meet; so the join is one-to-one, an account with very many
+    sessions is one row in it, and ``profiles`` and ``matched`` are sums of
+    products.  Rows without a session count as actions in range only.
     """
     criteria = task_criteria(tables.require("analysis_task"), task_id)
     in_range = actions_by_date(tables.actions, criteria.start_date, criteria.end_date)
     in_session = F.col("session_id").isNotNull()
-    grouped = in_range.groupBy("session_id").agg(
+    sessions = in_range.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.array_sort(F.collect_set(F.when(in_session, F.nullif(F.col("search_keyword"), F.lit(""))))).alias("search_keywords"),
         F.array_sort(F.collect_set(F.when(in_session, F.col("click_category_id")))).alias("click_category_ids"),
         F.count(F.lit(1)).alias("step_length"),
     )
-    user_test = F.lit(True)
+    user_test = session_test = F.lit(True)
     for t in criteria.user_predicates():
         user_test = user_test & t
-    per_user = tables.users.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_rows"), F.count_if(user_test).alias("passing_rows")
-    )
-    session_test = F.lit(True)
     for t in criteria.session_predicates():
         session_test = session_test & t
-    joined = grouped.join(per_user, "user_id", "left")
-    is_session = F.col("session_id").isNotNull()
-    counts = joined.agg(
-        F.coalesce(F.sum("step_length"), F.lit(0)).alias("actions_in_range"),
-        F.count_if(is_session).alias("sessions"),
-        F.coalesce(F.sum(F.when(is_session, F.col("user_rows"))), F.lit(0)).alias("profiles"),
-        F.coalesce(F.sum(F.when(is_session & session_test, F.col("passing_rows"))), F.lit(0)).alias("matched"),
+    user_sessions = sessions.groupBy("user_id").agg(
+        F.sum("step_length").alias("actions"),
+        F.count("session_id").alias("sessions"),
+        F.count_if(in_session & session_test).alias("passing_sessions"),
+    )
+    user_rows = tables.users.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("user_rows"), F.count_if(user_test).alias("passing_rows")
+    )
+    counts = user_sessions.join(user_rows, "user_id", "left").agg(
+        F.sum("actions").alias("actions_in_range"),
+        F.sum("sessions").alias("sessions"),
+        F.sum(F.col("sessions") * F.col("user_rows")).alias("profiles"),
+        F.sum(F.col("passing_sessions") * F.col("passing_rows")).alias("matched"),
     )
     return counts.select(
         F.lit(task_id).cast("bigint").alias("task_id"),
-        *[F.col(c).cast("bigint").alias(c) for c in ("actions_in_range", "sessions", "profiles", "matched")],
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("actions_in_range", "sessions", "profiles", "matched")],
     )
 
 
@@ -159,6 +159,20 @@ def task_top_categories(tables: ClickstreamTables, task_id: int, n: int = 10) ->
     return top_categories_of_sessions(in_range, selected_sessions(tables, criteria), task_id, n)
 
 
+def top_sessions_per_category(tables: ClickstreamTables, task_id: int, n: int = 10) -> DataFrame:
+    """For each of a task's ``n`` leading categories, the ``n`` selected sessions that clicked it most."""
+    criteria = task_criteria(tables.require("analysis_task"), task_id)
+    in_range = actions_by_date(tables.actions, criteria.start_date, criteria.end_date)
+    selected = selected_sessions(tables, criteria)
+    top = top_categories_of_sessions(in_range, selected, task_id, n).select("task_id", F.col("rank").alias("category_rank"), "category_id")
+    clicks = in_range.groupBy("session_id", F.col("click_category_id").alias("category_id")).agg(F.count(F.lit(1)).alias("click_count"))
+    # The leading categories are n rows at most.
+    clicks = clicks.join(F.broadcast(top), "category_id").join(selected.select("session_id"), "session_id", "left_semi")
+    order = Window.partitionBy("category_id").orderBy(F.desc("click_count"), "session_id")
+    ranked = clicks.withColumn("session_rank", F.row_number().over(order)).where(F.col("session_rank") <= n)
+    return ranked.select("task_id", "category_rank", "category_id", "session_rank", "session_id", "click_count")
+
+
 # ---------------------------------------------------------------------------
 # Many tasks in one plan
 
@@ -175,21 +189,25 @@ def log_dates(actions: DataFrame) -> DataFrame:
     return actions.select("date").where(F.col("date").isNotNull()).distinct()
 
 
-def tag_by_task(df: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
-    """Rows of ``df`` tagged with each task whose stored date range holds their ``date``.
+def with_date_range(tasks: DataFrame) -> DataFrame:
+    """Decoded tasks with ``date_range``, one text for start and end date; tasks of equal dates share it."""
+    return tasks.withColumn("date_range", F.concat_ws("/", "start_date", "end_date"))
+
+
+def tag_by_range(df: DataFrame, tasks: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of ``df`` tagged with each distinct date range of the tasks that holds their ``date``.
 
     The range test runs on ``dates``, the distinct log dates, which the
     calendar bounds however long the log is; so they are broadcast and the
-    task table stays where it is.  The resulting task-by-date table is joined to
-    ``df`` on ``date``, an equi-join that adaptive execution broadcasts once
-    it has measured the task-by-date table.
+    ranges stay where they are.  The resulting range-by-date table is joined
+    to ``df`` on ``date``, an equi-join that adaptive execution broadcasts
+    once it has measured that table.
     """
-    ranges = tasks.select("task_id", "start_date", "end_date")
+    ranges = tasks.select("date_range", "start_date", "end_date").distinct()
     in_range = (F.col("date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("date") <= F.col("end_date"))
     )
-    task_dates = ranges.join(F.broadcast(dates), in_range, "inner").select("date", "task_id")
-    return df.join(task_dates, "date", "inner")
+    return df.join(ranges.join(F.broadcast(dates), in_range).select("date", "date_range"), "date")
 
 
 def daily_partials(actions: DataFrame) -> DataFrame:
@@ -203,28 +221,25 @@ def daily_partials(actions: DataFrame) -> DataFrame:
     return partial_summary(actions.where(F.col("date").isNotNull()), ("date", "session_id"))
 
 
-def sessions_by_task(actions: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Session summaries per (task, session) over each task's date range."""
-    tagged = tag_by_task(daily_partials(actions), tasks, log_dates(actions))
-    return merge_partials(tagged, ("task_id", "session_id"))
+def sessions_by_range(actions: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Session summaries over each distinct date range, however many tasks share it."""
+    tagged = tag_by_range(daily_partials(actions), tasks, log_dates(actions))
+    return merge_partials(tagged, ("date_range", "session_id"))
 
 
 def _selected_by_task(tables: ClickstreamTables, tasks: DataFrame) -> DataFrame:
-    """Profile rows per (task, session) that meet their task's criteria."""
-    sessions = sessions_by_task(tables.actions, tasks)
+    """Profile rows per (task, session) that meet their task's criteria, with the task's ``date_range``."""
     attrs = tables.users.select("user_id", "age", "professional", "city", "sex")
-    profiles = sessions.join(attrs, "user_id", "inner")
-    criteria = tasks.select("task_id", *[F.col(c).alias(_CRITERIA_PREFIX + c) for c in PARAM_KEYS])
-    selected = profiles.join(criteria, "task_id", "inner").where(
-        criteria_columns_predicate(_CRITERIA_PREFIX)
-    )
-    return selected.select("task_id", *PROFILE_COLUMNS)
+    profiles = sessions_by_range(tables.actions, tasks).join(attrs, "user_id")
+    criteria = tasks.select("task_id", "date_range", *[F.col(c).alias(_CRITERIA_PREFIX + c) for c in PARAM_KEYS])
+    selected = profiles.join(criteria, "date_range").where(criteria_columns_predicate(_CRITERIA_PREFIX))
+    return selected.select("task_id", "date_range", *PROFILE_COLUMNS)
 
 
 def all_task_reports(tables: ClickstreamTables, tasks: DataFrame | None = None) -> DataFrame:
     """Report rows of every valid task (or of the given decoded tasks), in one plan."""
     valid = valid_task_criteria(tables.require("analysis_task")) if tasks is None else tasks
-    counts = _selected_by_task(tables, valid).groupBy("task_id").agg(*band_count_aggregates())
+    counts = _selected_by_task(tables, with_date_range(valid)).groupBy("task_id").agg(*band_count_aggregates())
     # Tasks without a matching session still get a row: count 0, NULL ratios.
     complete = valid.select("task_id").join(counts, "task_id", "left").na.fill(0)
     return ratios_from_counts(complete, ["task_id"])
@@ -258,17 +273,17 @@ def run_all_tasks(tables: ClickstreamTables, target: ParquetTarget | JdbcTarget,
 def top_categories_per_task(tables: ClickstreamTables, n: int = 10) -> DataFrame:
     """The ``n`` leading categories of every valid task, ranked within each task.
 
-    Mentions are first counted per (log date, session, category), then
-    tagged with the tasks covering each date, restricted to each task's
-    selected sessions, summed per (task, category) and ranked.
+    Mentions are first counted per (log date, session, category), then summed
+    once for each distinct date range, joined to each task's selected
+    sessions, summed per (task, category) and ranked.
     """
-    valid = valid_task_criteria(tables.require("analysis_task"))
+    valid = with_date_range(valid_task_criteria(tables.require("analysis_task")))
     daily = session_category_counts(tables.actions.where(F.col("date").isNotNull()), "date")
-    selected_ids = _selected_by_task(tables, valid).select("task_id", "session_id")
-    matching = tag_by_task(daily, valid, log_dates(tables.actions)).join(selected_ids, ["task_id", "session_id"], "left_semi")
-    counts = matching.groupBy("task_id", "category_id").agg(
-        *[F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
-    )
+    sums = [F.sum(c).alias(c) for c in ("click_count", "order_count", "pay_count")]
+    in_range = tag_by_range(daily, valid, log_dates(tables.actions)).groupBy("date_range", "session_id", "category_id").agg(*sums)
+    # A session may be selected through several user rows, but counts once.
+    selected = _selected_by_task(tables, valid).select("task_id", "date_range", "session_id").distinct()
+    counts = in_range.join(selected, ["date_range", "session_id"]).groupBy("task_id", "category_id").agg(*sums)
     return rank_categories(counts, n, by=("task_id",)).select(
         "task_id", "rank", "category_id", "click_count", "order_count", "pay_count"
     )
