@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.hashing import chunks, hashed_words
-from sessionlens.llm.shared import bit_set, in_bit_set, row_key, stored
+from sessionlens.llm.shared import bit_set, in_bit_set, row_key
+from sessionlens.sources.sinks import stored
 
 SEED_WORDS = 3
 BITS = 26

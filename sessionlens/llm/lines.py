@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.llm.shared import BLANKS, let, lower_ascii, row_key, stored
+from sessionlens.llm.shared import BLANKS, let, lower_ascii, row_key
+from sessionlens.sources.sinks import stored
 
 #: Parts into which the occurrences of one line are dealt.
 SLICES = 64

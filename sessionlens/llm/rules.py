@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.shared import BLANKS, let, stored, words
+from sessionlens.llm.shared import BLANKS, let, words
+from sessionlens.sources.sinks import stored
 
 SYMBOLS = "#*$%&|<>"
 
