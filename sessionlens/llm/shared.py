@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionlens.sources.sinks import stored
+
 #: White space that separates words: the ASCII blanks only.
 BLANKS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -43,7 +45,7 @@ def bit_set(values: DataFrame, column: str, bits: int) -> np.ndarray:
     slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1)) + 1
     pieces = values.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     out = np.zeros(((1 << bits) // 32768, 4096), dtype=np.uint8)
-    for piece, found in pieces.toLocalIterator():
+    for piece, found in stored(pieces, "bit-set").toLocalIterator():
         out[piece - 1] = np.frombuffer(found, dtype=np.uint8)
     return out.reshape(-1).view(np.uint64)
 
