@@ -1,9 +1,10 @@
-"""Benchmark items inside training texts: rare word sequences find them, local alignment judges them.
+"""Benchmark items inside training texts: shared word sequences find them, local alignment judges them.
 
-Three-word sequences of an item that are rare in the corpus, compared with the
-item's others, are its seeds.  Where two seeds of an item stand in a text about
-as far apart as in the item, the passage around them is aligned with the item
-word by word (Smith-Waterman), which also finds edited and reworded copies.
+The three-word sequences of an item are its seeds, however common they are in
+the corpus: copies of an item make its own sequences common.  Where two seeds
+of an item stand in a text about as far apart as in the item, the passage
+around them is aligned with the item word by word (Smith-Waterman), which also
+finds edited and reworded copies.
 
 Items with fewer than three words have no seeds and are never found.  Texts or
 items that are NULL or empty match nothing.  Rows that repeat an item id are
@@ -74,10 +75,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
     of_items = stored(_sequences(items, ["item"]), "item-sequences")
     hits = stored(_sequences(texts, ["doc", "body"], bit_set(of_items, "seed", BITS)).drop("n_words"), "sequence-hits")
 
-    known = of_items.join(hits.groupBy("seed").count(), "seed")
-    usual = known.groupBy("item").agg(F.percentile_approx("count", 0.5).alias("usual"))
-    seeds = known.join(usual, "item").filter(F.col("count") <= 2 * F.col("usual")).select("item", "seed", F.col("at").alias("item_at"), "n_words")
-    seeds = stored(seeds, "seeds")
+    seeds = of_items.select("item", "seed", F.col("at").alias("item_at"), "n_words")
 
     # Seeds of one copy lie within one item's length of each other's place; overlapping strips catch them together.
     strip = F.floor((F.col("at") - F.col("item_at")) / F.col("n_words"))

@@ -139,6 +139,14 @@ def test_benchmark_copies_are_found_even_edited(spark):
     assert got[0, 0] == (1.0, 80, 109) and got[3, 2] == (1.0, 0, 29) and got[1, 1][1:] == (10, 38)
 
 
+def test_many_equal_edited_copies_of_an_item_are_all_found(spark):
+    item = [f"w{k}" for k in range(40)]
+    edited = [f"other{k}" if k % 5 == 4 else w for k, w in enumerate(item)]
+    rows = [(0, " ".join(item))] + [(i, " ".join(edited)) for i in range(1, 30)]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(30))
+
+
 @pytest.fixture(scope="module")
 def model_file():
     folder = os.environ.get("TOKENIZER_DIR")
