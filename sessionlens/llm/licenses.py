@@ -1,8 +1,9 @@
 """Licence recognition: known sentences become identifiers, and ordered rules match their sequence.
 
-A document's sentences are normalised (letters and digits only, lower case,
-single blanks) and looked up in a small table of sentences that licences are
-made of.  A rule names a licence and the sentences it needs, in order, with
+A document is searched for the sentences that licences are made of, from a
+small table.  Only their letters and digits count, in any case, so a sentence
+is found however its lines are wrapped, indented or marked as a comment; it
+must begin and end where a sentence can.  A rule names a licence and the sentences it needs, in order, with
 other text allowed between them.  Rules are tried from top to bottom, so the
 full text of a licence is told from a mere reference to it.
 
@@ -12,6 +13,8 @@ row.  Rows that repeat an id are reported together.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,8 +66,20 @@ RULES = [
 SENTENCE_BREAK = r"(?<=[.!?;:])\s+(?=\p{Lu})|(?<=[.!?;])\s*\n\s*|\n(?![\s#*/;]*[a-z])"
 
 
-def sentences(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), SENTENCE_BREAK)
+def sentence_pattern(known: dict[str, list[str]]) -> str:
+    """A pattern for the known sentences, the longest first, with anything but letters and digits between their words.
+
+    A sentence begins after a break, and ends before one or at the end of any line.
+    """
+    spelt = {tuple(re.findall(r"[^\W_]+", text)) for texts in known.values() for text in texts}
+    gap = r"[^\p{L}\p{N}]"
+    either = "|".join(f"{gap}++".join(w) for w in sorted(spelt, key=lambda w: (-len(w), w)))
+    return rf"(?:\A|{SENTENCE_BREAK}){gap}*+(?iu:{either})(?={gap}*?(?:\z|\n|{SENTENCE_BREAK}))"
+
+
+def sentences(text: Column, known: dict[str, list[str]]) -> Column:
+    """The known sentences in a text, in order, as they are written there."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(sentence_pattern(known)), F.lit(0))
 
 
 def normalised(sentence: Column) -> Column:
@@ -87,7 +102,7 @@ def find_licences(docs: DataFrame, known: dict[str, list[str]] | None = None, ru
     known, rules = known or SENTENCES, rules or RULES
     table = sentence_table(spark, known)
     hits = (
-        docs.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("at", "sentence"))
+        docs.select("doc_id", F.posexplode(sentences(F.col("text"), known)).alias("at", "sentence"))
         .select("doc_id", "at", normalised(F.col("sentence")).alias("sentence"))
         .join(F.broadcast(table), "sentence")
     )

@@ -232,6 +232,73 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence, r.found) for r in licenses.find_licences(rows).collect()} == {(0, "MIT", "reference"), (1, "Apache-2.0", "notice")}
 
 
+def test_licences_in_their_published_line_wrapping(spark):
+    # Real licence texts and notices, shortened after the sentences that tell them apart; the holders are made up.
+    mit = """MIT License
+
+Copyright (c) 2020 A. Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS"."""
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software"""
+    gpl = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+    bsd2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    bsd3 = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    isc = """Copyright (c) 2020 A. Holder
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+    unlicense = "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy"
+    creative = "This work is licensed under a Creative Commons\nAttribution{} 4.0 International\nLicense."
+    published = [
+        (mit, "MIT", "text"), (mit.replace('the "Software"', 'the\n"Software"'), "MIT", "text"), (apache, "Apache-2.0", "notice"), (gpl, "GPL-3.0", "notice"),
+        (bsd2, "BSD-2-Clause", "text"), (bsd2 + bsd3, "BSD-3-Clause", "text"), (isc, "ISC", "text"), (mpl, "MPL-2.0", "notice"), (unlicense, "Unlicense", "text"),
+        (creative.format(""), "CC-BY-4.0", "reference"), (creative.format("-NonCommercial"), "CC-BY-NC-4.0", "reference"), (creative.format("-ShareAlike"), "CC-BY-SA-4.0", "reference"),
+        ("# SPDX-License-Identifier: MIT\nimport os", "MIT", "reference"),
+    ]
+    rows = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(published)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence, r.found) for r in licenses.find_licences(rows).collect()) == [(i, licence, found) for i, (_, licence, found) in enumerate(published)]
+
+
 def test_chat_branches_and_exact_reading(spark):
     # Made-up replies; the texts imitate the template's own marks.
     rows = [
