@@ -107,6 +107,16 @@ def test_small_sets_link_by_their_subsets(spark):
     assert [r.component_id for r in jaccard.near_duplicates(rows).orderBy("doc_id").collect()] == [0, 0, 0, 3, 3, 5, 6]
 
 
+def test_near_duplicates_without_an_id_still_link(spark):
+    base = [f"w{k}" for k in range(60)]
+    # The row without an id is the only link between the other two; short texts without an id are grouped as well.
+    bridge, right = base[:-7], base[9:-7]
+    short = "a b c d e f g h"
+    rows = [(1, " ".join(base)), (None, " ".join(bridge)), (2, " ".join(right)), (None, short), (5, short + " i"), (None, "alone")]
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got)) == [(0, 1, 0), (0, 4, 5), (0, 49, 1), (1, 56, 1), (2, 40, 1), (5, 5, 5)]
+
+
 @pytest.mark.parametrize("length", [100, 17])
 def test_repeated_substrings_equal_a_scan(docs, length):
     seen, want = set(), {}
