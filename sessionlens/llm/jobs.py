@@ -49,8 +49,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document, by a suffix tree learnt from six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    tree, counts = suffix_tree.grow(docs.filter(~held_out))
-    scored = suffix_tree.score(docs, tree, counts)
+    tree = suffix_tree.grow(docs.filter(~held_out))
+    scored = suffix_tree.score(docs, tree)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(tree.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

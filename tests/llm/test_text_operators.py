@@ -222,14 +222,28 @@ def test_suffix_tree_beats_single_words_on_held_out_text(spark):
 
     train = spark.createDataFrame([(i, text()) for i in range(60)], "doc_id long, text string")
     test = spark.createDataFrame([(i, text()) for i in range(9)] + [(None, None), (10, "never seen")], "doc_id long, text string")
-    tree, counts = suffix_tree.grow(train)
-    got = suffix_tree.score(test, tree, counts).collect()
-    assert len(got) == 11 and len(tree.levels[0].keys) > 0
+    tree = suffix_tree.grow(train)
+    got = suffix_tree.score(test, tree).collect()
+    assert len(got) == 11 and tree.longest > 1 and tree.grams.count() > 0
     long = [r for r in got if r.n_tokens > 100]
     assert all(r.score > 0.6 * r.base_score for r in long)
     assert {(r.n_tokens, r.n_known) for r in got if r.n_tokens < 100} == {(1, 1), (3, 1)}
 
 
+def test_long_contexts_and_rare_states_count_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    # Each further word before the last one tells more about it, up to four words.
+    cases = ["a x y z one", "b x y z two", "c y z three", "d z four"]
+    filler = lambda n: " ".join(f"v{rng.randrange(400)}" for _ in range(n))
+    rows = [(i, f"{filler(8000)} {cases[i % 4]} {filler(5)}") for i in range(100)]
+    tree = suffix_tree.grow(spark.createDataFrame(rows, "doc_id long, text string"))
+    test = spark.createDataFrame([(0, cases[0]), (1, "a x y z two")], "doc_id long, text string")
+    assert tree.longest >= 5
+    # What travels to the tasks and what is joined give the same scores.
+    scores = [{r.doc_id: r.score for r in suffix_tree.score(test, tree, share).collect()} for share in (0.0, 5e-7, 1.0)]
+    assert all(s[0] > s[1] + 1 and s == pytest.approx(scores[0]) for s in scores)
+
+
 def test_licences(spark):
     # Made-up pages with real licence sentences.
     texts = [
@@ -336,11 +350,11 @@ def test_chat_digests_of_repeated_and_missing_turns(spark):
 def test_empty_tables(docs, spark, model_file):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
-    tree, counts = suffix_tree.grow(none)
+    tree = suffix_tree.grow(none)
     results = [
         lines.without_shared_lines(none), rules.judge(none), jaccard.near_duplicates(none), substrings.without_repeats(none),
         decontamination.find_leaks(none, items), decontamination.find_leaks(docs, items), licenses.find_licences(none),
-        pieces.encode_documents(none, pieces.PieceModel.load(model_file)), suffix_tree.score(none, tree, counts),
+        pieces.encode_documents(none, pieces.PieceModel.load(model_file)), suffix_tree.score(none, tree),
     ]
     assert [r.count() for r in results] == [0] * len(results)
-    assert suffix_tree.score(docs, tree, counts).count() == docs.count()
+    assert suffix_tree.score(docs, tree).count() == docs.count()
