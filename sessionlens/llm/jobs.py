@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import decontamination, jaccard, licenses, lines, pieces, quality, rules, substrings, suffix_tree
+from sessionlens.llm import alignment, decontamination, jaccard, licenses, lines, pieces, quality, rules, substrings, suffix_tree, token_counts
 from sessionlens.llm.shared import read_table
 
 
@@ -38,6 +38,27 @@ def piece_ids(spark: SparkSession, folder: str, model_file: str | None = None) -
     return pieces.encode_documents(read_table(spark, folder, "documents"), model)
 
 
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer meet in each document, and how common their links are.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by default the one that TOKENIZER_DIR names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    first = alignment.Tokenizer.byte_level(os.path.join(files, "byte_bpe_50k.json"))
+    second = alignment.Tokenizer.sentence_piece(os.path.join(files, "piece_bpe_32k.model"))
+    return alignment.align_documents(read_table(spark, folder, "documents"), first, second)
+
+
+def token_counts_of_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None, limit: int = 512) -> DataFrame:
+    """Each document's bytes and tokens, and whether it has more than ``limit`` tokens.
+
+    ``tokenizer_file`` is a byte-level BPE tokenizer; by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = token_counts.Vocabulary.load(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counted = token_counts.count_documents(read_table(spark, folder, "documents"), vocabulary)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of good quality by text, by metadata and by both, and whether it is kept."""
     docs = read_table(spark, folder, "documents")
