@@ -14,7 +14,9 @@ stored as these numbers, and corpus-wide counts fit in one small table.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -28,6 +30,11 @@ from sessionlens.llm.hashing import chunks
 from sessionlens.llm.token_counts import byte_letters
 from sessionlens.sources.sinks import stored
 
+#: How a byte-level tokenizer cuts texts into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Latin and the basic Chinese characters, which every version of Unicode sorts alike into letters and others.
+_SETTLED = re.compile("[\0-\u024F\u2010-\u2027\u3001-\u3003\u4E00-\u9FA5\uFF01-\uFF0F]*")
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -69,6 +76,24 @@ class Tokenizer:
                 spelled.append(b"" if library.is_control(i) or library.is_unknown(i) else piece.replace("▁", " ").encode())
         return Tokenizer(content, spelled)
 
+    def spell(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.spelled.__getitem__, ids))
+
+    def _ranked_encoder(self) -> Callable[[str], list[int]] | None:
+        """The same tokenizer in the library ``tiktoken``, several times as fast.
+
+        It merges by ids, so ids must follow the order of merges; None if they do not.
+        """
+        import tiktoken
+
+        model = json.loads(self.content)["model"]
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        ids = [model["vocab"][m] for m in merged]
+        if ids != list(range(256, 256 + len(ids))):
+            return None
+        ranks = {spelled: i for i, spelled in enumerate(self.spelled) if spelled}
+        return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
     def encoder(self) -> Callable[[list[str]], list[list[int]]]:
         """A function from texts to ids, without special tokens; their names inside texts are plain text."""
         if isinstance(self.content, str):
@@ -80,7 +105,14 @@ class Tokenizer:
             library.no_truncation()
             library.no_padding()
             library.encode_special_tokens = True
-            return lambda texts: [e.ids for e in library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+            fast = self._ranked_encoder()
+
+            def encode(texts: list[str]) -> list[list[int]]:
+                if fast is None:
+                    return [e.ids for e in library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+                return [fast(" " + t) if t.isascii() or _SETTLED.fullmatch(t) else library.encode(" " + t, add_special_tokens=False).ids for t in texts]
+
+            return encode
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
@@ -104,21 +136,30 @@ def linkable_pairs(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return np.unique(np.array(pairs, dtype=np.int64))
 
 
-def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[int]]:
-    """How many tokens of each side each group ends after, given where the tokens of both end."""
-    places_a, places_b = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (ends_a, ends_b))
-    common = sorted(places_a.keys() & places_b.keys())
-    return list(map(places_a.__getitem__, common)), list(map(places_b.__getitem__, common))
+def align(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side each group ends after, given the offsets where the tokens of both end."""
+    # Offsets are small numbers, so an array serves as the dictionary from offsets to places.
+    places_a, places_b = np.zeros((2, 1 + max(ends_a[-1], ends_b[-1])), np.int64)
+    places_a[ends_a], places_b[ends_b] = np.arange(1, len(ends_a) + 1), np.arange(1, len(ends_b) + 1)
+    common = np.flatnonzero((places_a > 0) & (places_b > 0))
+    return places_a[common], places_b[common]
 
 
-def describe_groups(a: list[str], b: list[str], groups: tuple[list[int], list[int]]) -> str:
-    """The groups as text: ids joined by commas, both sides by a bar, groups by semicolons."""
-    out, i, j = [], 0, 0
-    for next_i, next_j in zip(*groups):
-        single = next_i - i == 1 == next_j - j
-        out.append(f"{a[i]}|{b[j]}" if single else f"{','.join(a[i:next_i])}|{','.join(b[j:next_j])}")
-        i, j = next_i, next_j
-    return ";".join(out)
+def describe_groups(a: np.ndarray, b: np.ndarray, groups: tuple[np.ndarray, np.ndarray], names: list[str]) -> str:
+    """The groups as text: ids joined by commas, both sides by a bar, groups by semicolons.
+
+    ``names[3 * i + k]`` is id ``i`` followed by the ``k``-th of these three signs.
+    """
+    last_a, last_b = groups
+    begins_b = np.concatenate([[0], last_b[:-1]])
+    out = np.zeros(len(a) + len(b), np.int64)
+    # A group's ids of one side follow its ids of the other.
+    sizes_a, sizes_b = np.diff(last_a, prepend=0), np.diff(last_b, prepend=0)
+    out[np.arange(len(a)) + np.repeat(begins_b, sizes_a)] = 3 * a
+    out[np.arange(len(b)) + np.repeat(last_a, sizes_b)] = 3 * b
+    out[last_a + begins_b - 1] += 1
+    out[last_a + last_b - 1] += 2
+    return "".join(map(names.__getitem__, out.tolist()))[:-1]
 
 
 def align_documents(docs: DataFrame, first: Tokenizer, second: Tokenizer) -> DataFrame:
@@ -142,24 +183,22 @@ def align_documents(docs: DataFrame, first: Tokenizer, second: Tokenizer) -> Dat
     def link(batches):
         first, second, known = shipped.value
         encode_a, encode_b = first.encoder(), second.encoder()
-        sides = [(t.spelled, np.array(list(map(len, t.spelled))), list(map(str, range(len(t.spelled))))) for t in (first, second)]
-        (bytes_a, sizes_a, names_a), (bytes_b, sizes_b, names_b) = sides
+        sizes_a, sizes_b = (np.array(list(map(len, t.spelled))) for t in (first, second))
+        names = [f"{i}{sign}" for i in range(max(len(sizes_a), len(sizes_b))) for sign in ",|;"]
         for batch in chunks(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             rows = []
             for text, a, b in zip(texts, encode_a(texts), encode_b(texts)):
-                whole = b" " + text.encode()
-                if not text or b"".join(map(bytes_a.__getitem__, a)) != whole or b"".join(map(bytes_b.__getitem__, b)) != whole:
+                if not text or not first.spell(a) == b" " + text.encode() == second.spell(b):
                     rows.append((0, 0, "", np.zeros(0, np.int64)))
                     continue
-                ids_a, ids_b = np.array(a), np.array(b)
-                groups = align(np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b]))
-                named = describe_groups(list(map(names_a.__getitem__, a)), list(map(names_b.__getitem__, b)), groups)
-                pairs = ids_a[np.array(groups[0]) - 1] * width + ids_b[np.array(groups[1]) - 1]
-                rows.append((len(a), len(b), hashlib.sha256(named.encode()).hexdigest(), np.searchsorted(known, pairs)))
+                a, b = np.array(a), np.array(b)
+                groups = align(np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b]))
+                digest = hashlib.sha256(describe_groups(a, b, groups, names).encode()).hexdigest()
+                rows.append((len(a), len(b), digest, a[groups[0] - 1] * width + b[groups[1] - 1]))
             n_a, n_b, digests, links = zip(*rows)
             ends = np.cumsum([0, *map(len, links)])
-            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(links), pa.int32()))
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.searchsorted(known, np.concatenate(links)), pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(digests), listed], ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
 
     aligned = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(link, "doc_id long, n_a long, n_b long, groups_sha256 string, links array<int>")
