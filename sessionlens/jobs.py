@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import activity, categories, dimensions, linking, records, shopping, visits
+from sessionlens.operators import activity, categories, daily_users, dimensions, linking, moments, records, shopping, visits
 from sessionlens.operators import actions as action_ops
 from sessionlens.operators import filters, report, sessions
 from sessionlens.plans import job, tasks
@@ -225,7 +225,7 @@ def filter_equal(spark: SparkSession, folder: str, sex: str | None = "male") ->
 
 
 def filter_any_overlap(
-    spark: SparkSession, folder: str, key_words: str | None = None, category_ids: str | None = None
+    spark: SparkSession, folder: str, key_words: str | None = "coffee,hotel,sushi", category_ids: str | None = "3,07,12"
 ) -> DataFrame:
     """Sessions sharing a keyword and a clicked category with the given lists (unset lists pass)."""
     return filters.filter_any_overlap(
@@ -380,6 +380,11 @@ def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
     return shopping.unpaid_orders(_tables(spark, folder).actions)
 
 
+def search_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Which searches lead to payments: each payment counts for the user's last search before it."""
+    return moments.search_payments(_tables(spark, folder).actions)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """How often two products are ordered together, and how far that exceeds chance."""
     return shopping.products_bought_together(_tables(spark, folder).actions)
@@ -399,6 +404,23 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return visits.page_transitions(_tables(spark, folder).actions)
 
 
+def page_sequences(spark: SparkSession, folder: str, one_in: int = 20) -> DataFrame:
+    """The sequences of pages that at least one session in ``one_in`` goes through."""
+    return visits.page_sequences(_tables(spark, folder).actions, one_in)
+
+
+def restore_session_ids(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """Rows logged without a session id, put back into their sessions or into new ones."""
+    return moments.restore_session_ids(_tables(spark, folder).actions, gap)
+
+
+def active_users_by_range(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store a summary of each day's users, and estimate the users of every range of days from the summaries."""
+    path = target or sinks.new_folder(spark, "daily_users")
+    daily_users.store_daily_users(_tables(spark, folder).actions, path)
+    return daily_users.active_users_by_range(daily_users.current_days(spark.read.parquet(path)))
+
+
 def user_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Of the users first seen on each day, the share active again on each later day."""
     return visits.user_retention(_tables(spark, folder).actions)

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from sessionlens.functions.times import parse_action_time
 from sessionlens.operators.actions import lag_days
 from sessionlens.sources.schemas import ACTION_COLUMNS
+from sessionlens.sources.sinks import stored
+
+
+def page_views(actions: DataFrame) -> DataFrame:
+    """``session_id, page_id, t``: one row per view; replayed rows are one view."""
+    return actions.select(*ACTION_COLUMNS).distinct().select("session_id", "page_id", parse_action_time("action_time").alias("t")).dropna()
 
 
 def page_transitions(actions: DataFrame) -> DataFrame:
@@ -18,13 +24,7 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     tied to the next hour's first, so a session of very many rows is not
     sorted in one task.
     """
-    views = (
-        actions.select(*ACTION_COLUMNS)
-        .distinct()
-        .select("session_id", "page_id", parse_action_time("action_time").alias("t"))
-        .dropna()
-        .withColumn("hour", F.date_trunc("hour", "t"))
-    )
+    views = page_views(actions).withColumn("hour", F.date_trunc("hour", "t"))
     within = Window.partitionBy("session_id", "hour").orderBy("t", "page_id")
     moves = views.select("session_id", F.col("page_id").alias("from_page"), F.lead("page_id").over(within).alias("to_page")).where("to_page IS NOT NULL")
     view = F.struct("t", "page_id")
@@ -38,6 +38,40 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     return counts.where("to_page IS NOT NULL").withColumn("rate", F.col("transitions").cast("double") / F.col("from_views"))
 
 
+def page_sequences(actions: DataFrame, one_in: int = 20) -> DataFrame:
+    """Sequences of two or more pages that at least one session ``one_in`` views in that order: ``pages, sessions, share``.
+
+    Other views may lie in between.  Sequences grow page by page: for each
+    session and known sequence only the place where the sequence is first
+    complete is kept, and the session's later views offer the next page.
+    Growing stops when no longer sequence is frequent.  No session is ever
+    held as one list, and a very long one is dealt to several tasks.
+
+    Sessions without a readable view count for nothing; an empty log gives no rows.
+    """
+    views = page_views(actions).withColumn("hour", F.floor(F.unix_seconds("t") / 3600))
+    in_hour = F.row_number().over(Window.partitionBy("session_id", "hour").orderBy("t", "page_id"))
+    # Hours times 2^36 leave room for the views of an hour, so places order a session's views.
+    views = stored(views.select("session_id", "page_id", (F.shiftleft("hour", 36) + in_hour).alias("place")), "page-views")
+    first = views.groupBy("session_id", "page_id").agg(F.min("place").alias("place"))
+    total = views.select("session_id").distinct().count()
+
+    def frequent(grown: DataFrame) -> DataFrame:
+        return stored(grown.groupBy("pages").agg(F.count("*").alias("sessions")).where(F.col("sessions") * one_in >= total), "page-sequences")
+
+    known = stored(first.select("session_id", F.array("page_id").alias("pages"), "place"), "page-sequences-met")
+    common = frequent(known)
+    views = views.join(common.select(F.col("pages")[0].alias("page_id")), "page_id", "left_semi")
+    found = common.limit(0)
+    while not common.isEmpty():
+        met = known.join(common, "pages", "left_semi").withColumnRenamed("place", "end")
+        longer = met.join(views, "session_id").where("place > end").groupBy("session_id", "pages", "page_id").agg(F.min("place").alias("place"))
+        known = stored(longer.select("session_id", F.array_append("pages", F.col("page_id")).alias("pages"), "place"), "page-sequences-met")
+        common = frequent(known)
+        found = found.union(common)
+    return found.withColumn("share", F.col("sessions") / F.lit(float(total or 1)))
+
+
 def user_retention(actions: DataFrame) -> DataFrame:
     """Of the users first seen on a day, the share active again each number of days later.
 

@@ -1,4 +1,4 @@
--- With no keyword or category list set, every session passes.
+-- Sessions that share a keyword with one list and a clicked category, as text, with another.
 WITH a AS (
     SELECT *, try_strptime(regexp_replace(action_time, '[.][0-9]+$', ''), '%Y-%m-%d %H:%M:%S') AS t
     FROM user_visit_action
@@ -17,3 +17,5 @@ s AS (
     GROUP BY session_id
 )
 SELECT s.session_id, s.user_id, s.search_keywords, s.click_category_ids, s.start_time, s.end_time, s.visit_length, s.step_length FROM s
+WHERE list_has_any(search_keywords, ['coffee', 'hotel', 'sushi'])
+  AND list_has_any(list_transform(click_category_ids, lambda x: x::VARCHAR), ['3', '07', '12'])
