@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import activity, categories, daily_users, dimensions, linking, moments, records, shopping, visits
+from sessionlens.operators import activity, categories, daily_users, dimensions, keywords, linking, moments, records, shopping, visits
 from sessionlens.operators import actions as action_ops
 from sessionlens.operators import filters, report, sessions
 from sessionlens.plans import job, tasks
@@ -349,6 +349,11 @@ def keyword_session_stats(spark: SparkSession, folder: str) -> DataFrame:
     return activity.keyword_session_stats(sessions.session_summary(_tables(spark, folder).actions))
 
 
+def keyword_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each searched keyword with the spelling that most sessions use for it."""
+    return keywords.keyword_corrections(_tables(spark, folder).actions)
+
+
 def user_session_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: sessions, steps, total duration, first and last action time."""
     return activity.user_session_stats(sessions.session_summary(_tables(spark, folder).actions))
