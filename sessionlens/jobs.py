@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.operators import activity, categories, daily_users, dimensions, keywords, linking, moments, records, shopping, visits
+from sessionlens.operators import activity, categories, daily_users, dimensions, keywords, linking, moments, recommendations, records, shopping, visits
 from sessionlens.operators import actions as action_ops
 from sessionlens.operators import filters, report, sessions
 from sessionlens.plans import job, tasks
@@ -390,6 +390,12 @@ def search_payments(spark: SparkSession, folder: str) -> DataFrame:
     return moments.search_payments(_tables(spark, folder).actions)
 
 
+def recommend_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For each user the ``n`` products likeliest to interest them among those new to them."""
+    t = _tables(spark, folder)
+    return recommendations.recommend_products(t.actions, t.require("product_info"), n)
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """How often two products are ordered together, and how far that exceeds chance."""
     return shopping.products_bought_together(_tables(spark, folder).actions)
@@ -409,6 +415,11 @@ def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return visits.page_transitions(_tables(spark, folder).actions)
 
 
+def page_payment_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many paying sessions the site owes to each page, by what would be lost without it."""
+    return visits.page_payment_credit(_tables(spark, folder).actions)
+
+
 def page_sequences(spark: SparkSession, folder: str, one_in: int = 20) -> DataFrame:
     """The sequences of pages that at least one session in ``one_in`` goes through."""
     return visits.page_sequences(_tables(spark, folder).actions, one_in)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.idlists import id_pieces
 from sessionlens.functions.times import parse_action_time
 from sessionlens.operators.actions import lag_days
 from sessionlens.sources.schemas import ACTION_COLUMNS
@@ -38,6 +40,46 @@ def page_transitions(actions: DataFrame) -> DataFrame:
     return counts.where("to_page IS NOT NULL").withColumn("rate", F.col("transitions").cast("double") / F.col("from_views"))
 
 
+def page_payment_credit(actions: DataFrame, most_pages: int = 5000) -> DataFrame:
+    """How many paying sessions are owed to each page: ``page_id, removal_effect, credit``.
+
+    Sessions are walks from page to page that end in a payment or without one.
+    A page's removal effect is the share of payments lost if every walk that
+    comes to it ended there, with all steps as likely as they are now.
+    Credit divides the paying sessions by these effects.  Both are NULL when
+    no session pays.
+
+    Walks that reach payment through a page are those that ever come to it
+    times the chance of payment from there, so one matrix inverse serves all
+    pages.  Only counts of steps between pages reach the driver; a site with
+    more than ``most_pages`` pages is refused, since the inverse would not fit.
+    """
+    views = page_views(actions)
+    pages = views.groupBy("page_id").agg(F.count("*").alias("views"))
+    paying = actions.where(F.size(id_pieces("pay_product_ids")) > 0).select("session_id").distinct()
+    last = views.groupBy("session_id").agg(F.max(F.struct("t", "page_id"))["page_id"].alias("page_id"))
+    ends = last.join(paying, "session_id", "left_semi").groupBy("page_id").agg(F.count("*").alias("paid"))
+    known = pages.join(ends, "page_id", "left").fillna(0, "paid").orderBy("page_id").limit(most_pages + 1).toPandas()
+    if len(known) > most_pages:
+        raise ValueError(f"more than {most_pages} pages")
+    schema = "page_id long, removal_effect double, credit double"
+    paid = int(known["paid"].sum())
+    if not paid:
+        return pages.select("page_id", F.lit(None).cast("double").alias("removal_effect"), F.lit(None).cast("double").alias("credit"))
+
+    steps = page_transitions(actions).select("from_page", "to_page", "rate").toPandas()
+    at = {page: i for i, page in enumerate(known["page_id"])}
+    stay = np.eye(len(known))
+    stay[steps["from_page"].map(at), steps["to_page"].map(at)] -= steps["rate"]
+    visits = np.linalg.inv(stay)  # expected views of each page on walks that begin at each page
+    pays_from = visits @ (known["paid"] / known["views"])
+    # Views of a page over those that follow a first one give the walks that come to it.
+    through = known["views"] / np.diag(visits) * pays_from
+    effect = through / paid
+    result = known[["page_id"]].assign(removal_effect=effect, credit=effect / effect.sum() * paid)
+    return actions.sparkSession.createDataFrame(result, schema)
+
+
 def page_sequences(actions: DataFrame, one_in: int = 20) -> DataFrame:
     """Sequences of two or more pages that at least one session ``one_in`` views in that order: ``pages, sessions, share``.
 

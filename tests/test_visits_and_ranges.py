@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -53,6 +54,43 @@ def test_a_frequent_sequence_of_many_pages_is_found_whole(spark):
     assert tuple(range(7)) in found and len(found) == 2**7 - 8
 
 
+def test_page_credit_equals_removing_each_page(spark):
+    rows = _log(8)
+    rng = random.Random(1)
+    rows += [{"session_id": f"s{rng.randint(0, 59)}", "pay_product_ids": rng.choice(["7", "x,"])} for _ in range(30)]
+    payers = {r["session_id"] for r in rows if r.get("pay_product_ids") == "7"}
+    paths: dict[str, set] = {}
+    for r in rows:
+        if r.get("page_id") and r["session_id"] and r["action_time"]:
+            hour, minute, _ = r["action_time"].split()[1].split(":")
+            paths.setdefault(r["session_id"], set()).add((int(hour), int(minute), r["page_id"], r["city_id"]))
+    steps = Counter()
+    for s, seen in paths.items():
+        walk = ["start", *[p for *_, p, _ in sorted(seen)], "paid" if s in payers else "left"]
+        steps.update(zip(walk, walk[1:]))
+    out = Counter()
+    for (a, _), n in steps.items():
+        out[a] += n
+
+    def chance(removed=None):
+        value = dict.fromkeys([*out, "left"], 0.0) | {"paid": 1.0}
+        for _ in range(2000):
+            value |= {a: 0.0 if a == removed else sum(n / out[a] * value[b] for (x, b), n in steps.items() if x == a) for a in out}
+        return value["start"]
+
+    effects = {p: 1 - chance(p) / chance() for p in out if p != "start"}
+    paid = sum(n for (_, b), n in steps.items() if b == "paid")
+    got = {r.page_id: (r.removal_effect, r.credit) for r in visits.page_payment_credit(actions(spark, rows)).collect()}
+    assert got == {p: (pytest.approx(e), pytest.approx(e / sum(effects.values()) * paid)) for p, e in effects.items()}
+
+
+def test_page_credit_without_payments_is_null(spark):
+    assert {tuple(r) for r in visits.page_payment_credit(actions(spark, _log(1))).collect()} == {(p, None, None) for p in (1, 2, 3, 40)}
+    assert visits.page_payment_credit(actions(spark, [])).collect() == []
+    with pytest.raises(ValueError):
+        visits.page_payment_credit(actions(spark, _log(1)), most_pages=3)
+
+
 def _days(spark, users_by_day: dict[str, range]):
     return actions(spark, [{"date": d, "user_id": u} for d, users in users_by_day.items() for u in users for _ in range(2)] + [{"date": "2025-02-30", "user_id": 1}, {"date": "2025-05-01"}])
 
