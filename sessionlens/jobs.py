@@ -495,3 +495,11 @@ def stream_hourly_counts(spark: SparkSession, folder: str, target: str | None =
     stream = streams.action_stream(spark, _action_source(folder))
     streams.stream_hourly_counts(stream, f"{base}/hourly", f"{base}/_checkpoint")
     return streams.read_stream_hourly_counts(spark, f"{base}/hourly")
+
+
+def stream_unpaid_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the action files and alert on orders unpaid after 30 minutes; return the alerts open at the end."""
+    base = target or sinks.new_folder(spark, "stream_alerts")
+    stream = streams.action_stream(spark, _action_source(folder))
+    streams.stream_unpaid_alerts(stream, base, f"{base}/_checkpoint")
+    return streams.read_unpaid_alerts(spark, base)

@@ -19,13 +19,15 @@ batches into one table, bounding the work of readers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sessionlens.functions.criteria import Criteria
 from sessionlens.functions.times import parse_action_time
 from sessionlens.operators.actions import quarantine_actions, typed_actions
 from sessionlens.operators.activity import action_kind_counts
+from sessionlens.operators.categories import ORDER, PAY, product_mentions
 from sessionlens.operators.filters import filter_sessions
 from sessionlens.operators.report import session_ratio_report
 from sessionlens.operators.sessions import merge_partials, partial_summary, session_profiles
@@ -62,21 +64,29 @@ def _finished(path: str) -> str:
 COMPACTED = -1
 
 
-def _write_partial(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch's rows as a new attempt of that batch, then list the attempt as finished."""
+def _write_partial(df: DataFrame, path: str, batch_id: int, *keys: str) -> None:
+    """Append one micro-batch's rows as a new attempt of that batch, split by ``keys``, then list the attempt as finished."""
     attempt = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(run_id())}
-    df.withColumns(attempt).write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
+    df.withColumns(attempt).write.mode("append").partitionBy("batch_id", "attempt", *keys).parquet(path)
     df.sparkSession.range(1).select(*[c.alias(n) for n, c in attempt.items()]).write.mode("append").parquet(_finished(path))
 
 
-def read_partials(spark: SparkSession, path: str) -> DataFrame:
+def read_partials(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """The rows of one finished attempt per micro-batch.
 
     Finished attempts of a batch are equal; one that a stop cut short is not
-    listed, so its rows never stand in for the whole batch.
+    listed, so its rows never stand in for the whole batch.  With ``schema``
+    a table without rows, or without any batch yet, reads as empty.
     """
-    first = spark.read.parquet(_finished(path)).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return spark.read.parquet(path).join(first, ["batch_id", "attempt"], "left_semi")
+    finished = read_parquet_if_exists(spark, _finished(path))
+    if schema is not None:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = StructType([f for f in declared if f.name not in ("batch_id", "attempt")]).add("batch_id", "long").add("attempt", "string")
+        if finished is None:
+            return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+    first = finished.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch_id", "attempt"], "left_semi")
 
 
 # ---------------------------------------------------------------------------
@@ -129,7 +139,8 @@ def merge_partial_sessions(partials: DataFrame) -> DataFrame:
 
 def read_stream_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The current session summary table kept by :func:`stream_session_summary`."""
-    return merge_partial_sessions(read_partials(spark, path).drop("batch_id", "attempt"))
+    schema = partial_sessions(spark.createDataFrame([], ACTION_SCHEMA)).schema
+    return merge_partial_sessions(read_partials(spark, path, schema).drop("batch_id", "attempt"))
 
 
 def stream_session_summary(
@@ -209,6 +220,10 @@ def read_stream_report(spark: SparkSession, path: str) -> DataFrame:
 # Hourly counts
 
 
+HOURLY_COUNTS = "hour_start timestamp, actions bigint, searches bigint, clicks bigint, orders bigint, payments bigint"
+HOURLY_PAIRS = "hour_start timestamp, kind string, value string"
+
+
 def stream_hourly_counts(
     stream: DataFrame, path: str, checkpoint: str, available_now: bool = True, timeout: float | None = None
 ):
@@ -241,11 +256,11 @@ def stream_hourly_counts(
 
 def read_stream_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     """The hourly counts kept by :func:`stream_hourly_counts`."""
-    counts = read_partials(spark, f"{path}/counts").groupBy("hour_start").agg(
+    counts = read_partials(spark, f"{path}/counts", HOURLY_COUNTS).groupBy("hour_start").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("actions", "searches", "clicks", "orders", "payments")]
     )
     distinct = (
-        read_partials(spark, f"{path}/pairs")
+        read_partials(spark, f"{path}/pairs", HOURLY_PAIRS)
         .select("hour_start", "kind", "value")
         .distinct()
         .groupBy("hour_start")
@@ -269,6 +284,74 @@ def compact_hourly_counts(spark: SparkSession, path: str, into: str) -> DataFram
     return read_stream_hourly_counts(spark, into)
 
 
+# ---------------------------------------------------------------------------
+# Unpaid orders
+
+SHOPPING_EVENTS = "user_id bigint, product_id bigint, kind string, t timestamp, day date"
+LOG_TIMES = "latest timestamp"
+ALERTS = "user_id bigint, product_id bigint, order_time timestamp, alert_time timestamp, is_open boolean"
+_ORDER_KEY = ["user_id", "product_id", "order_time"]
+
+
+def stream_unpaid_alerts(
+    stream: DataFrame, path: str, checkpoint: str, wait: int = 1800, available_now: bool = True, timeout: float | None = None
+):
+    """Raise an alert for each order that its user has not paid for ``wait`` seconds later.
+
+    The log's clock is its latest action time so far.  Each micro-batch stores
+    its orders and payments by day under ``<path>/events`` and appends to
+    ``<path>/alerts`` what changed: alerts opened because the clock reached
+    them or a late order came in, and alerts closed by a late payment.  Only
+    the days that the batch or the clock touches are read again.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        timed = batch.withColumn("t", parse_action_time("action_time")).where("t IS NOT NULL")
+        bought = product_mentions(timed.where("user_id IS NOT NULL"), "user_id", "t").where(F.col("kind").isin(ORDER, PAY))
+        _write_partial(bought.distinct().withColumn("day", F.to_date("t")), f"{path}/events", batch_id, "day")
+        _write_partial(timed.agg(F.max("t").alias("latest")), f"{path}/clock", batch_id)
+
+        past = F.when(F.col("batch_id") < batch_id, F.col("latest"))
+        clock = read_partials(spark, f"{path}/clock", LOG_TIMES).where(F.col("batch_id") <= batch_id).agg(F.max(past).alias("before"), F.max("latest").alias("now"))
+        events = read_partials(spark, f"{path}/events", SHOPPING_EVENTS).where(F.col("batch_id") <= batch_id)
+        new = events.where(F.col("batch_id") == batch_id)
+
+        later = F.make_dt_interval(secs=F.lit(wait))
+        around = new.select(F.explode(F.array(F.to_date(F.col("t") - later), "day", F.to_date(F.col("t") + later))).alias("day"))
+        since = F.coalesce(F.col("before") - later, F.lit("1900-01-01").cast("timestamp"))
+        due = clock.where("now IS NOT NULL").select(since.cast("date").alias("first"), F.to_date("now").alias("last"))
+        # Days are few, so the driver can name the partitions to read.
+        stored_days = events.select("day").distinct()
+        touched = stored_days.join(F.broadcast(due), F.col("day").between(F.col("first"), F.col("last"))).select("day").union(around).distinct()
+        days = [r.day for r in touched.collect()]
+
+        following = Window.partitionBy("user_id", "product_id").orderBy(F.unix_seconds("t")).rangeBetween(Window.currentRow, Window.unboundedFollowing)
+        paid = F.min(F.when(F.col("kind") == PAY, F.col("t"))).over(following)
+        alert_time = F.col("t") + later
+        orders = events.where(F.col("day").isin(days)).withColumn("paid", paid).where(F.col("kind") == ORDER)
+        # An order can be judged if all days on which it may have been paid are read.
+        judged = orders.where(alert_time.cast("date").isin(days)).crossJoin(F.broadcast(clock)).where(alert_time <= F.col("now"))
+        is_open = F.coalesce(F.col("paid") > alert_time, F.lit(True))
+        current = judged.select("user_id", "product_id", F.col("t").alias("order_time"), alert_time.alias("alert_time"), is_open.alias("is_open")).distinct()
+        earlier = _latest_alerts(read_partials(spark, f"{path}/alerts", ALERTS).where(F.col("batch_id") < batch_id))
+        was_open = earlier.select(*_ORDER_KEY, F.col("is_open").alias("was_open"))
+        changed = current.join(was_open, _ORDER_KEY, "left").where(F.col("is_open") != F.coalesce("was_open", F.lit(False)))
+        _write_partial(changed.drop("was_open"), f"{path}/alerts", batch_id)
+
+    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now, timeout)
+
+
+def _latest_alerts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_ORDER_KEY).agg(*[F.max_by(c, "batch_id").alias(c) for c in ("alert_time", "is_open")])
+
+
+def read_unpaid_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts that are open now: ``user_id, product_id, order_time, alert_time``."""
+    return _latest_alerts(read_partials(spark, f"{path}/alerts", ALERTS)).where("is_open").drop("is_open")
+
+
 def read_ingested(spark: SparkSession, typed_path: str) -> DataFrame:
     """The typed table written by :func:`stream_ingest_actions` (committed files only)."""
     from sessionlens.sources.schemas import INGESTED_ACTION_SCHEMA

@@ -15,6 +15,7 @@ from sessionlens.plans.tasks import task_criteria
 from sessionlens.sources.tables import ClickstreamTables
 from sessionlens.streaming import jobs as streams
 
+from builders import actions
 from compare import rows_of
 
 
@@ -104,3 +105,34 @@ def test_stream_task_report_before_any_row_in_range(spark, landing, scratch):
     streams.stream_task_report(_stream(spark, folder), t.users, later, 5, f"{scratch}/s", f"{scratch}/r", f"{scratch}/cp")
     row = streams.read_stream_report(spark, f"{scratch}/r").collect()[0]
     assert row.task_id == 5 and row.session_count == 0 and row.visit_length_30m_ratio is None
+
+
+def test_unpaid_alerts_open_close_and_survive_restarts(spark, scratch, tmp_path):
+    def land(name, *rows):
+        made = [{"user_id": u, "action_time": f"2025-05-0{day} {time}", column: ids} for u, day, time, column, ids in rows]
+        actions(spark, made).coalesce(1).write.parquet(str(tmp_path / f"user_visit_action-{name}.parquet"))
+        streams.stream_unpaid_alerts(_stream(spark, str(tmp_path)), f"{scratch}/a", f"{scratch}/cp")
+        return {(r.user_id, r.product_id, str(r.order_time)[8:16]) for r in streams.read_unpaid_alerts(spark, f"{scratch}/a").collect()}
+
+    order, pay = "order_product_ids", "pay_product_ids"
+    # The clock has not reached the first order's alert yet.
+    assert land(1, (1, 1, "23:50:00", order, "7,8"), (2, 1, "23:55:00", order, "7"), (None, 2, "0:19:59", pay, "7")) == set()
+    # One second later it has; the second order is paid for on the next day, in time.
+    assert land(2, (None, 2, "0:20:00", order, "7"), (2, 2, "0:10:00", pay, "7")) == {(1, 7, "01 23:50"), (1, 8, "01 23:50")}
+    # A late payment closes one alert, and a late order opens another.
+    assert land(3, (1, 2, "0:20:00", pay, "7"), (3, 1, "9:00:00", order, "9"), (3, 1, "9:30:01", pay, "9")) == {(1, 8, "01 23:50"), (3, 9, "01 09:00")}
+    # Replayed rows and other news change nothing and raise nothing again.
+    assert land(4, (3, 1, "9:00:00", order, "9"), (3, 3, "9:00:00", pay, "1")) == {(1, 8, "01 23:50"), (3, 9, "01 09:00")}
+    changes = streams.read_partials(spark, f"{scratch}/a/alerts").groupBy("is_open").count().collect()
+    assert {tuple(r) for r in changes} == {(True, 3), (False, 1)}
+
+
+def test_streams_over_a_log_without_rows_give_empty_tables(spark, scratch, tmp_path):
+    actions(spark, []).coalesce(1).write.parquet(str(tmp_path / "user_visit_action-0.parquet"))
+    for run, read in (
+        (streams.stream_session_summary, streams.read_stream_sessions),
+        (streams.stream_hourly_counts, streams.read_stream_hourly_counts),
+        (streams.stream_unpaid_alerts, streams.read_unpaid_alerts),
+    ):
+        run(_stream(spark, str(tmp_path)), f"{scratch}/{run.__name__}", f"{scratch}/{run.__name__}-cp")
+        assert read(spark, f"{scratch}/{run.__name__}").collect() == []
