@@ -40,6 +40,20 @@ SENTENCES = {
     "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
     "isc-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
     "mpl-reference": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "spdx-bsd3": ["SPDX-License-Identifier: BSD-3-Clause"],
+    "spdx-bsd2": ["SPDX-License-Identifier: BSD-2-Clause"],
+    "spdx-mpl": ["SPDX-License-Identifier: MPL-2.0"],
+    "spdx-isc": ["SPDX-License-Identifier: ISC"],
+    "gpl2-free": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
+    "gpl2-reference": ["SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "lgpl21-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."],
+    "lgpl21-reference": ["SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "agpl3-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "agpl3-reference": ["SPDX-License-Identifier: AGPL-3.0-only", "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:"],
+    "zlib-origin": ["The origin of this software must not be misrepresented; you must not claim that you wrote the original software."],
+    "epl2-reference": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0", "SPDX-License-Identifier: EPL-2.0"],
+    "cc0-reference": ["To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.", "SPDX-License-Identifier: CC0-1.0"],
     "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
 }
 
@@ -57,6 +71,21 @@ RULES = [
     ("ISC", "text", ["isc-grant"]),
     ("MPL-2.0", "notice", ["mpl-reference"]),
     ("Unlicense", "text", ["unlicense-grant"]),
+    ("BSD-3-Clause", "reference", ["spdx-bsd3"]),
+    ("BSD-2-Clause", "reference", ["spdx-bsd2"]),
+    ("MPL-2.0", "reference", ["spdx-mpl"]),
+    ("ISC", "reference", ["spdx-isc"]),
+    ("GPL-2.0", "notice", ["gpl2-free", "gpl-warranty"]),
+    ("GPL-2.0", "reference", ["gpl2-reference"]),
+    ("GPL-2.0", "reference", ["gpl2-free"]),
+    ("LGPL-2.1", "reference", ["lgpl21-free"]),
+    ("LGPL-2.1", "reference", ["lgpl21-reference"]),
+    ("AGPL-3.0", "notice", ["agpl3-free", "gpl-warranty"]),
+    ("AGPL-3.0", "reference", ["agpl3-free"]),
+    ("AGPL-3.0", "reference", ["agpl3-reference"]),
+    ("Zlib", "text", ["zlib-grant", "zlib-origin"]),
+    ("EPL-2.0", "reference", ["epl2-reference"]),
+    ("CC0-1.0", "reference", ["cc0-reference"]),
     ("CC-BY-NC-4.0", "reference", ["cc-by-nc-reference"]),
     ("CC-BY-SA-4.0", "reference", ["cc-by-sa-reference"]),
     ("CC-BY-4.0", "reference", ["cc-by-reference"]),
@@ -78,8 +107,15 @@ def sentence_pattern(known: dict[str, list[str]]) -> str:
 
 
 def sentences(text: Column, known: dict[str, list[str]]) -> Column:
-    """The known sentences in a text, in order, as they are written there."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(sentence_pattern(known)), F.lit(0))
+    """The known sentences in a text, in order, with their words as written there.
+
+    Many blank lines or lines of mere signs would each be tried as a beginning
+    and read to their end, so such a run of lines becomes a single break first.
+    """
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"\n[\s#*/]++", "\n")
+    # Where lines still hold only other signs, one of them breaks the text in any case.
+    text = F.regexp_replace(text, r"\n[^\p{L}\p{N}]*\n", ".\n")
+    return F.regexp_extract_all(text, F.lit(sentence_pattern(known)), F.lit(0))
 
 
 def normalised(sentence: Column) -> Column:
