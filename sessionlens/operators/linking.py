@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.sources.sinks import stored
+from sessionlens.sources.sinks import discard, stored
 
 
 def join_splitting_hot_keys(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -39,7 +39,9 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "u")
         turned = stored(small.select("u", F.col("m").alias("v")).union(small.filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct(), "links")
         if not turned.exceptAll(edges).limit(1).count() and not edges.exceptAll(turned).limit(1).count():
+            discard(turned)
             break
+        discard(edges)
         edges = turned
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
