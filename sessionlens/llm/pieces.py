@@ -77,9 +77,12 @@ class PieceModel:
 
 
 class Encoder:
-    """Encodes texts with a :class:`PieceModel`; remembers the runs and pairs it has met, up to a fixed number."""
+    """Encodes texts with a :class:`PieceModel`; remembers the runs and pairs it has met, up to a fixed number.
 
-    def __init__(self, model: PieceModel, remembered: int = 800_000, commit_after: int = 64):
+    Both are short, so that the default number takes about 100 MB of a worker.
+    """
+
+    def __init__(self, model: PieceModel, remembered: int = 200_000, commit_after: int = 64):
         self.model = model
         self.longest = max(map(len, model.ids), default=1)
         #: The lengths of the pieces that can end in three given characters, longest first.
@@ -200,7 +203,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode(batches):
         encoder = _encoder(shipped.value)
-        for batch in chunks(batches, most=8_000_000):
+        for batch in chunks(batches, most=4_000_000):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             packed = encoder.encode(texts)
             ids = [np.frombuffer(p, dtype=np.int32) for p in packed]

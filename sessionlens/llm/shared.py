@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.sources.sinks import stored
+from sessionlens.sources.sinks import discard, stored
 
 #: White space that separates words: the ASCII blanks only.
 BLANKS = " \t\n\x0b\f\r"
@@ -34,6 +34,11 @@ def words(text: Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
+def bits_for(n: int) -> int:
+    """The ``bits`` of a bit set of ``n`` values that takes at most one in 32 others for members; 64 MB at most."""
+    return min(max(15, (32 * n).bit_length()), 29)
+
+
 def bit_set(values: DataFrame, column: str, bits: int) -> np.ndarray:
     """A bit set of ``2**bits`` bits that marks the lowest bits of every value.
 
@@ -45,8 +50,10 @@ def bit_set(values: DataFrame, column: str, bits: int) -> np.ndarray:
     slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1)) + 1
     pieces = values.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     out = np.zeros(((1 << bits) // 32768, 4096), dtype=np.uint8)
-    for piece, found in stored(pieces, "bit-set").toLocalIterator():
+    pieces = stored(pieces, "bit-set")
+    for piece, found in pieces.toLocalIterator():
         out[piece - 1] = np.frombuffer(found, dtype=np.uint8)
+    discard(pieces)
     return out.reshape(-1).view(np.uint64)
 
 
