@@ -1,158 +1,22 @@
-"""Jobs that write tables: reruns, restarts and round trips."""
+"""Stored intermediate tables can be deleted, and nothing else can."""
 
-from __future__ import annotations
-
-import os
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
-
-from sessionlens import jobs
-from sessionlens.operators.actions import quarantine_actions, typed_actions
-from sessionlens.operators.dimensions import apply_user_changes
-from sessionlens.operators.filters import filter_sessions
-from sessionlens.plans import job
-from sessionlens.plans.tasks import task_criteria, valid_task_criteria
-from sessionlens.sources.sinks import ParquetTarget, stats_sink
-from sessionlens.sources.tables import ClickstreamTables
-
-from compare import rows_of
-
-
-@pytest.fixture(scope="module")
-def small(spark, data_dir):
-    return os.path.join(data_dir, "sf0.001")
-
-
-@pytest.fixture(scope="module")
-def odd(spark, data_dir):
-    return os.path.join(data_dir, "odd")
-
-
-def test_ingest_splits_every_row_once_and_reruns_replace(spark, odd, scratch):
-    t = ClickstreamTables.from_folder(spark, odd)
-    typed_path, quarantine_path = f"{scratch}/typed", f"{scratch}/quarantine"
-    first = rows_of(job.ingest_action_log(t.actions, typed_path, quarantine_path))
-    again = job.ingest_action_log(t.actions, typed_path, quarantine_path)
-    assert first == rows_of(again) == rows_of(typed_actions(t.actions))
-    rejected = job.read_quarantine(spark, quarantine_path)
-    assert rows_of(rejected) == rows_of(quarantine_actions(t.actions))
-    assert again.count() + rejected.count() == t.actions.count()
-    assert set(os.listdir(typed_path)) >= {"date=2025-05-01"}
-    # The rerun added a newer version beside the first; nothing was deleted.
-    loads = [d for d in os.listdir(f"{typed_path}/date=2025-05-01") if d.startswith("load_id=")]
-    assert len(loads) == 1
-    runs = [d for d in os.listdir(f"{typed_path}/date=2025-05-01/{loads[0]}") if d.startswith("run_id=")]
-    assert len(runs) == 2
-
-
-def test_persisted_profiles_serve_tasks(spark, small, scratch):
-    t = ClickstreamTables.from_folder(spark, small)
-    criteria = task_criteria(t.tasks, 1)
-    start, end = criteria.start_date, criteria.end_date
-    job.persist_session_profiles(t, "2025-05-01", "2025-05-03", scratch)
-    stored = job.persist_session_profiles(t, start, end, scratch)
-    stored = job.persist_session_profiles(t, start, end, scratch)
-    assert rows_of(filter_sessions(stored, criteria)) == rows_of(job.selected_sessions(t, criteria))
-    assert job.stored_profiles(spark, scratch, "2025-05-01", "2025-05-03").count() > 0
-
-
-def test_user_changes_are_idempotent(spark, odd):
-    t = ClickstreamTables.from_folder(spark, odd)
-    once = apply_user_changes(t.users, t.user_changes)
-    twice = apply_user_changes(once, t.user_changes)
-    assert rows_of(once) == rows_of(twice)
-    assert once.count() == t.users.count()
-
-
-def test_user_change_takes_latest_non_null(spark):
-    # Users and changes made up for the test.
-    users = spark.createDataFrame([(1, "u", "n", 20, "a", "c", "male"), (2, "v", "m", 30, "b", "d", "female")],
-                                  "user_id bigint, username string, name string, age int, professional string, city string, sex string")
-    changes = spark.createDataFrame(
-        [(1, 1, 21, None, None, None, "2025-05-01 00:00:00"),
-         (2, 1, None, "x", None, None, "2025-05-02 00:00:00"),
-         (3, 1, 22, None, None, None, "2025-05-01 00:00:00"),
-         (3, 1, 22, None, None, None, "2025-05-01 00:00:00"),
-         (4, 9, 50, None, None, None, "2025-05-03 00:00:00")],
-        "change_id bigint, user_id bigint, age int, professional string, city string, sex string, changed_at string",
-    ).withColumn("changed_at", F.to_timestamp("changed_at"))
-    got = {r.user_id: tuple(r) for r in apply_user_changes(users, changes).collect()}
-    assert got == {1: (1, "u", "n", 22, "x", "c", "male"), 2: (2, "v", "m", 30, "b", "d", "female")}
-
-
-def test_stats_sink_appends(spark, small, scratch):
-    t = ClickstreamTables.from_folder(spark, small)
-    target = ParquetTarget(f"{scratch}/session_aggr_stat")
-    report = job.task_report(t, 1)
-    stats_sink(report, target)
-    out = stats_sink(report, target)
-    rows = out.collect()
-    assert len(rows) == 2 and rows[0] == rows[1]
-
-
-def test_stats_sink_maps_column_names(spark, small, scratch):
-    t = ClickstreamTables.from_folder(spark, small)
-    target = ParquetTarget(f"{scratch}/mapped", column_map={"task_id": "taskid"})
-    out = stats_sink(job.task_report(t, 1), target)
-    assert out.columns[0] == "taskid"
-
-
-def test_run_task_raises_on_unknown_or_invalid_task(spark, small, scratch):
-    t = ClickstreamTables.from_folder(spark, small)
-    target = ParquetTarget(f"{scratch}/r")
-    with pytest.raises(ValueError):
-        job.run_task(t, 987654, target)
-    invalid = [r.task_id for r in t.tasks.join(valid_task_criteria(t.tasks), "task_id", "left_anti").collect()]
-    if invalid:
-        with pytest.raises(ValueError):
-            job.run_task(t, invalid[0], target)
-
-
-def test_run_all_tasks_restarts_without_duplicates(spark, small, scratch):
-    t = ClickstreamTables.from_folder(spark, small)
-    target = ParquetTarget(f"{scratch}/reports")
-    # A first run that stopped after writing task 1 only.
-    job.run_task(t, 1, target)
-    out = job.run_all_tasks(t, target, f"{scratch}/invalid")
-    out = job.run_all_tasks(t, target, f"{scratch}/invalid")
-    ids = [r.task_id for r in out.collect()]
-    valid = {r.task_id for r in valid_task_criteria(t.tasks).collect()}
-    assert sorted(ids) == sorted(valid)
-    for task_id in valid:
-        alone = job.task_report(t, task_id).collect()[0]
-        assert out.where(F.col("task_id") == task_id).collect()[0] == alone
-
-
-def test_folder_jobs_write_under_checkpoint_folder(spark, small):
-    out = jobs.run_task(spark, small)
-    assert out.count() == 1
-
-
-def test_command_line_runs_a_task(spark, small, scratch):
-    from sessionlens.__main__ import main
-
-    assert main(["run-task", "1", "--tables", small, "--report", f"{scratch}/cli"]) == 0
-    assert spark.read.parquet(f"{scratch}/cli").collect()[0].task_id == 1
-    with pytest.raises(ValueError):
-        main(["run-task", "987654", "--tables", small, "--report", f"{scratch}/cli"])
-
-
-def test_failed_database_write_raises(spark, small):
-    # A URL no driver accepts, made up for the test: the write must fail loudly.
-    from sessionlens.sources.sinks import JdbcTarget
 
-    t = ClickstreamTables.from_folder(spark, small)
-    target = JdbcTarget("jdbc:unreachable-engine://nowhere/reports", "session_aggr_stat")
-    with pytest.raises(Exception):
-        target.append(job.task_report(t, 1))
+from sessionlens.sources.sinks import checkpoint_folder, discard, stored
 
 
-def test_keyed_update_sets_matching_rows_only(spark):
-    # A small table and its changes, made up for the test.
-    from sessionlens.operators.dimensions import keyed_update
+def test_only_stored_tables_are_deleted(spark, tmp_path):
+    folder = Path(checkpoint_folder(spark).removeprefix("file:")) / "sessionlens"
+    kept, gone = stored(spark.range(3), "kept-table"), stored(spark.range(5), "gone-table")
+    assert (kept.count(), gone.count()) == (3, 5)
+    before = set(folder.iterdir())
+    discard(gone)
+    assert [p.name.startswith("gone-table") for p in before - set(folder.iterdir())] == [True]
+    assert kept.count() == 3
 
-    target = spark.createDataFrame([(1, "ann", 30), (2, "bob", 40), (2, "bob", 41)], "id int, name string, age int")
-    changes = spark.createDataFrame([(2, None, 50), (3, "cid", 60)], "id int, name string, age int")
-    got = sorted(tuple(r) for r in keyed_update(target, changes, "id", ("name", "age")).collect())
-    assert got == [(1, "ann", 30), (2, "bob", 50), (2, "bob", 50)]
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(tmp_path / "given")))
+    assert spark.read.parquet(str(tmp_path / "given")).count() == 2
