@@ -35,7 +35,13 @@ def test_all_reports_equal_single_ones(log):
         assert found[task] == job.task_report(log, task).first()
 
 
-@pytest.mark.parametrize("report", [job.all_task_reports])
+def test_leading_categories_equal_single_ones(log):
+    found = job.top_categories_per_task(log, 3).collect()
+    for task in (0, 1, 4, 9, 12, 17, 22, 31):
+        assert sorted(r for r in found if r.task_id == task) == sorted(job.task_top_categories(log, task, 3).collect())
+
+
+@pytest.mark.parametrize("report", [job.all_task_reports, job.top_categories_per_task])
 def test_sessions_are_not_shuffled_for_each_range(log, report):
     plan = report(log)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(session_id" in plan
