@@ -48,3 +48,8 @@ def test_versions_are_read_where_they_lie(small_tasks, scratch):
     newest = latest_versions(small_tasks.read.parquet(f"{scratch}/table"), ("key",))
     assert newest.count() == 1000
     assert "SortMergeJoin" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ingested_days_are_written_by_several_tasks(log, scratch):
+    assert job.ingest_action_log(log, f"{scratch}/typed", f"{scratch}/rejected", "load").count() == 2000
+    assert len(writing_tasks(f"{scratch}/typed")) > 1
