@@ -14,27 +14,53 @@ from sessionlens.sources.sinks import stored
 
 
 def page_views(actions: DataFrame) -> DataFrame:
-    """``session_id, page_id, t``: one row per view; replayed rows are one view."""
-    return actions.select(*ACTION_COLUMNS).distinct().select("session_id", "page_id", parse_action_time("action_time").alias("t")).dropna()
+    """``session_id, page_id, t, hour``: one row per view; replayed rows are one view.
 
-
-def page_transitions(actions: DataFrame) -> DataFrame:
-    """How often a view of one page is followed by a view of another in the same session.
-
-    Views are ordered by time, then page id; replayed rows are one view.
-    Sessions are ordered an hour at a time, and each hour's last view is then
-    tied to the next hour's first, so a session of very many rows is not
-    sorted in one task.
+    Replays are told by a hash of the columns that no report on pages reads,
+    so only the others are shuffled.  Rows are dealt by session and hour, as
+    everything that orders a session's views needs them.
     """
-    views = page_views(actions).withColumn("hour", F.date_trunc("hour", "t"))
+    others = [c for c in ACTION_COLUMNS if c not in ("session_id", "page_id")]
+    # The hash skips NULL, so whether a column is NULL goes in as well.
+    rest = F.xxhash64(*[part for c in others for part in (F.col(c), F.col(c).isNull())])
+    t = parse_action_time("action_time")
+    views = actions.select("session_id", "page_id", t.alias("t"), rest.alias("rest")).dropna()
+    views = views.withColumn("hour", F.floor(F.unix_seconds("t") / 3600)).repartition("session_id", "hour")
+    return views.distinct().drop("rest")
+
+
+def page_steps(actions: DataFrame, marked: DataFrame | None = None) -> DataFrame:
+    """``session_id, from_page, to_page, marked``: each view's page and the next one in its session, NULL after the last.
+
+    Views are ordered by time, then page id.  Sessions are ordered an hour at
+    a time, and each hour's last view is then tied to the next hour's first,
+    so a session of very many rows is not sorted in one task.  The last step
+    of a session is ``marked`` when its id is among those of ``marked``.
+    """
+    views = page_views(actions)
     within = Window.partitionBy("session_id", "hour").orderBy("t", "page_id")
     moves = views.select("session_id", F.col("page_id").alias("from_page"), F.lead("page_id").over(within).alias("to_page")).where("to_page IS NOT NULL")
     view = F.struct("t", "page_id")
     hours = views.groupBy("session_id", "hour").agg(F.min(view)["page_id"].alias("first_page"), F.max(view)["page_id"].alias("from_page"))
-    after = F.lead("first_page").over(Window.partitionBy("session_id").orderBy("hour"))
+    if marked is not None:
+        hours = hours.unionByName(marked.select("session_id"), allowMissingColumns=True)
+    # A mark is a row without an hour, which comes before the session's hours.
+    session = Window.partitionBy("session_id")
+    after = F.lead("first_page").over(session.orderBy("hour"))
+    has_mark = F.max(F.col("hour").isNull()).over(session)
+    ends = hours.select("session_id", "hour", "from_page", after.alias("to_page"), has_mark.alias("has_mark")).where("hour IS NOT NULL")
+    return moves.withColumn("marked", F.lit(False)).union(
+        ends.select("session_id", "from_page", "to_page", (F.col("has_mark") & F.col("to_page").isNull()).alias("marked"))
+    )
+
+
+def page_transitions(actions: DataFrame) -> DataFrame:
+    """How often a view of one page is followed by a view of another in the same session.
+
+    Replayed rows are one view.
+    """
     # A session's last view has no next page; it still counts as a view of its page.
-    steps = moves.union(hours.select("session_id", "from_page", after.alias("to_page")))
-    per_session = steps.groupBy("from_page", "to_page", "session_id").agg(F.count("*").alias("n"))
+    per_session = page_steps(actions).groupBy("from_page", "to_page", "session_id").agg(F.count("*").alias("n"))
     counts = per_session.groupBy("from_page", "to_page").agg(F.sum("n").alias("transitions"), F.count("*").alias("sessions"))
     counts = counts.withColumn("from_views", F.sum("transitions").over(Window.partitionBy("from_page")))
     return counts.where("to_page IS NOT NULL").withColumn("rate", F.col("transitions").cast("double") / F.col("from_views"))
@@ -91,7 +117,7 @@ def page_sequences(actions: DataFrame, one_in: int = 20) -> DataFrame:
 
     Sessions without a readable view count for nothing; an empty log gives no rows.
     """
-    views = page_views(actions).withColumn("hour", F.floor(F.unix_seconds("t") / 3600))
+    views = page_views(actions)
     in_hour = F.row_number().over(Window.partitionBy("session_id", "hour").orderBy("t", "page_id"))
     # Hours times 2^36 leave room for the views of an hour, so places order a session's views.
     views = stored(views.select("session_id", "page_id", (F.shiftleft("hour", 36) + in_hour).alias("place")), "page-views")
