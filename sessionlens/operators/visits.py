@@ -80,12 +80,11 @@ def page_payment_credit(actions: DataFrame, most_pages: int = 5000) -> DataFrame
     pages.  Only counts of steps between pages reach the driver; a site with
     more than ``most_pages`` pages is refused, since the inverse would not fit.
     """
-    views = page_views(actions)
-    pages = views.groupBy("page_id").agg(F.count("*").alias("views"))
     paying = actions.where(F.size(id_pieces("pay_product_ids")) > 0).select("session_id").distinct()
-    last = views.groupBy("session_id").agg(F.max(F.struct("t", "page_id"))["page_id"].alias("page_id"))
-    ends = last.join(paying, "session_id", "left_semi").groupBy("page_id").agg(F.count("*").alias("paid"))
-    known = pages.join(ends, "page_id", "left").fillna(0, "paid").orderBy("page_id").limit(most_pages + 1).toPandas()
+    steps = page_steps(actions, paying).groupBy("from_page", "to_page").agg(F.count("*").alias("n"), F.count_if("marked").alias("paid"))
+    steps = stored(steps, "page-steps")
+    pages = steps.groupBy(F.col("from_page").alias("page_id")).agg(F.sum("n").alias("views"), F.sum("paid").alias("paid"))
+    known = pages.orderBy("page_id").limit(most_pages + 1).toPandas()
     if len(known) > most_pages:
         raise ValueError(f"more than {most_pages} pages")
     schema = "page_id long, removal_effect double, credit double"
@@ -93,10 +92,11 @@ def page_payment_credit(actions: DataFrame, most_pages: int = 5000) -> DataFrame
     if not paid:
         return pages.select("page_id", F.lit(None).cast("double").alias("removal_effect"), F.lit(None).cast("double").alias("credit"))
 
-    steps = page_transitions(actions).select("from_page", "to_page", "rate").toPandas()
+    moves = steps.where("to_page IS NOT NULL").select("from_page", "to_page", "n").toPandas()
     at = {page: i for i, page in enumerate(known["page_id"])}
+    begin, end = moves["from_page"].map(at), moves["to_page"].map(at)
     stay = np.eye(len(known))
-    stay[steps["from_page"].map(at), steps["to_page"].map(at)] -= steps["rate"]
+    stay[begin, end] -= moves["n"] / known["views"].to_numpy()[begin]
     visits = np.linalg.inv(stay)  # expected views of each page on walks that begin at each page
     pays_from = visits @ (known["paid"] / known["views"])
     # Views of a page over those that follow a first one give the walks that come to it.
