@@ -35,11 +35,16 @@ from sessionlens.sources.schemas import ACTION_COLUMNS, ACTION_SCHEMA
 from sessionlens.sources.sinks import read_parquet_if_exists, run_id
 
 
-def action_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The action log under ``source`` as a stream of appended Parquet files."""
+def action_stream(spark: SparkSession, source: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+    """The action log under ``source`` as a stream of appended Parquet files, at most one of the two limits set.
+
+    Limits only decide where one micro-batch ends and the next begins; every file is read.
+    """
     reader = spark.readStream.schema(ACTION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(source)
 
 
@@ -106,9 +111,14 @@ def stream_ingest_actions(
     Two file sinks: typed rows partitioned by log date, rejected rows with
     their reason.  The file sink's own log makes each commit exactly once,
     and rows are written under their stored date however late they arrive.
+    Each task sorts its rows to write them, so a day's rows are dealt to
+    sixteen tasks rather than left with the task that read their file.  Rows of
+    one session and hour stay together, as such rows take less space.
     """
+    share = F.pmod(F.xxhash64("session_id", F.date_trunc("hour", "action_time")), F.lit(16))
     typed = (
         typed_actions(stream)
+        .repartition("date", share)
         .writeStream.format("parquet")
         .partitionBy("date")
         .option("path", typed_path)

@@ -53,3 +53,11 @@ def test_versions_are_read_where_they_lie(small_tasks, scratch):
 def test_ingested_days_are_written_by_several_tasks(log, scratch):
     assert job.ingest_action_log(log, f"{scratch}/typed", f"{scratch}/rejected", "load").count() == 2000
     assert len(writing_tasks(f"{scratch}/typed")) > 1
+
+
+def test_streamed_days_are_written_by_several_tasks(log, small_tasks, scratch):
+    log.write.parquet(f"{scratch}/log")
+    stream = streams.action_stream(small_tasks, f"{scratch}/log", bytes_per_batch=1 << 20)
+    streams.stream_ingest_actions(stream, f"{scratch}/typed", f"{scratch}/rejected", f"{scratch}/checkpoints")
+    assert streams.read_ingested(small_tasks, f"{scratch}/typed").count() == 2000
+    assert len(writing_tasks(f"{scratch}/typed")) > 1
