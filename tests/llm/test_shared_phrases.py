@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from hashlib import sha256
+from pathlib import Path
 
 from sessionlens.llm import substrings
+from sessionlens.sources.sinks import checkpoint_folder
 
 #: Of 250,000 made-up texts, the pairs whose hashed surroundings agree in 32 bits.
 ALIKE = [(7322, 47588), (65249, 88993), (43863, 97317), (1774, 99756), (112534, 147475), (85976, 197063), (42555, 248218)]
@@ -15,3 +17,15 @@ def test_one_phrase_in_different_texts_removes_nothing(spark):
     rows = [(i, sha256(f"before{i}".encode()).hexdigest() + phrase + sha256(f"after{i}".encode()).hexdigest()) for pair in ALIKE for i in pair]
     found = substrings.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, bytes(r.kept).decode()) for r in found} == set(rows)
+
+
+def test_only_the_marks_stay_on_disk(spark):
+    """The tables between the steps take several times the texts' size, so each goes once the next is there."""
+    folder = Path(checkpoint_folder(spark), "sessionlens")
+    before = set(folder.glob("*"))
+    passage = "a made-up passage that two texts share word for word, " * 4
+    # The blank after "first" also stands inside the first text, before the repeated words.
+    found = substrings.without_repeats(spark.createDataFrame([(1, passage), (2, "first " + passage), (3, "other")], "doc_id long, text string"))
+    left = {path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before}
+    assert left == {"repeated-starts"}
+    assert {r.doc_id: bytes(r.kept).decode() for r in found.collect()}[2] == "first"
