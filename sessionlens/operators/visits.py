@@ -120,8 +120,11 @@ def page_sequences(actions: DataFrame, one_in: int = 20) -> DataFrame:
     views = page_views(actions)
     in_hour = F.row_number().over(Window.partitionBy("session_id", "hour").orderBy("t", "page_id"))
     # Hours times 2^36 leave room for the views of an hour, so places order a session's views.
-    views = stored(views.select("session_id", "page_id", (F.shiftleft("hour", 36) + in_hour).alias("place")), "page-views")
-    first = views.groupBy("session_id", "page_id").agg(F.min("place").alias("place"))
+    views = views.select("session_id", "page_id", (F.shiftleft("hour", 36) + in_hour).alias("place"))
+    # Where the session viewed the page before tells, for any place, the first view of the page after it.
+    before = F.lag("place").over(Window.partitionBy("session_id", "page_id").orderBy("place"))
+    views = stored(views.withColumn("before", before), "page-views")
+    first = views.where("before IS NULL")
     total = views.select("session_id").distinct().count()
 
     def frequent(grown: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def page_sequences(actions: DataFrame, one_in: int = 20) -> DataFrame:
     found = common.limit(0)
     while not common.isEmpty():
         met = known.join(common, "pages", "left_semi").withColumnRenamed("place", "end")
-        longer = met.join(views, "session_id").where("place > end").groupBy("session_id", "pages", "page_id").agg(F.min("place").alias("place"))
+        longer = met.join(views, "session_id").where("place > end AND (before IS NULL OR before <= end)")
         known = stored(longer.select("session_id", F.array_append("pages", F.col("page_id")).alias("pages"), "place"), "page-sequences-met")
         common = frequent(known)
         found = found.union(common)

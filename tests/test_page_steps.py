@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from builders import actions
-from sessionlens.operators.visits import page_steps, page_transitions, page_views
+from sessionlens.operators import visits
+from sessionlens.operators.visits import page_sequences, page_steps, page_transitions, page_views
 
 
 def view(session: str, page: int, time: str, **more) -> dict:
@@ -27,3 +28,19 @@ def test_rows_are_not_shuffled_whole(spark):
     plan = page_transitions(actions(spark, [view("a", 1, "10:00:00")]))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(session_id" in plan
     assert "hashpartitioning(date" not in plan
+
+
+def test_longer_sequences_are_not_gathered_in_memory(spark, monkeypatch):
+    """Each view is tied to the sequences it is the next one for, so no task collects all later views of its sessions."""
+    plans, store = [], visits.stored
+
+    def noted(df, name):
+        if name == "page-sequences-met":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(visits, "stored", noted)
+    rows = [view(s, page, f"10:0{k}:00") for s in "ab" for k, page in enumerate([1, 2, 1, 3, 2])]
+    found = {tuple(r.pages): r.sessions for r in page_sequences(actions(spark, rows), 1).collect()}
+    assert found[1, 2, 1, 3, 2] == 2 and (3, 1) not in found
+    assert len(plans) > 2 and not any("Aggregate(" in plan for plan in plans)
