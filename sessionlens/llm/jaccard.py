@@ -41,7 +41,7 @@ WORDS = 5
 #: Linked sets share at least this part of their union.
 SHARE, OF = 3, 4
 #: Lists longer than each of these make a shingle more common; sets are listed under their rarest ones.
-COMMON = (1, 4, 16, 64, 512, 4096)
+COMMON = (4, 16, 64, 256, 2048, 16384)
 #: Slots of the sketch that rules out most pairs before their whole sets are compared.
 SLOTS = 2048
 
@@ -93,6 +93,16 @@ def _map_sets(docs: DataFrame, make, schema: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
+def document_counts(docs: DataFrame) -> DataFrame:
+    """``shingle, count``: in how many documents each shingle stands."""
+    def every(batches):
+        for batch in chunks(batches):
+            found = np.concatenate([*shingle_sets(batch.column("text")), np.zeros(0, np.uint64)])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+
+    return docs.select("text").mapInArrow(every, "shingle long").groupBy("shingle").count()
+
+
 def _first_shingles(sets: list[np.ndarray], common: list[np.ndarray]) -> list[np.ndarray]:
     """The shingles each set is listed under: the least common first, then by hash."""
     out = []
@@ -224,19 +234,15 @@ def _groups_apart(entries: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row; the component is named by its smallest document id."""
-    # How common a shingle is only decides the order of the lists, never a link,
-    # so each set counts a quarter of its shingles, and different sets different quarters.
     def describe(ids, sets):
-        nodes = np.array([_class_id(s) for s in sets], dtype=np.int64)
-        quarters = [s[mix(s ^ node) < np.uint64(1 << 62)] for s, node in zip(sets, nodes.view(np.uint64))]
-        return [ids, pa.array(nodes), pa.array(np.array([len(s) for s in sets], dtype=np.int64)), _long_lists(quarters)]
+        return [ids, pa.array(np.array([_class_id(s) for s in sets], dtype=np.int64)), pa.array(np.array([len(s) for s in sets], dtype=np.int64))]
 
-    described = stored(_map_sets(docs, describe, "doc_id long, node long, n long, counted array<long>"), "shingle-classes")
-    lengths = stored(described.select(F.explode("counted").alias("shingle")).groupBy("shingle").count().filter("count > 1"), "list-lengths")
+    described = stored(_map_sets(docs, describe, "doc_id long, node long, n long"), "shingle-classes")
+    lengths = stored(document_counts(docs).filter("count > 1"), "list-lengths")
     cost, *longer = lengths.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count"), *[F.count_if(F.col("count") > n) for n in COMMON]).first()
     common = [bit_set(lengths.filter(F.col("count") > n), "shingle", bits_for(k)) for n, k in zip(COMMON, longer)]
     discard(lengths)
-    boundary = choose_boundary(min(cost or 2, COMMON[3]))
+    boundary = choose_boundary(min(cost or 2, COMMON[2]))
     shared_words = docs.sparkSession.sparkContext.broadcast(common)
 
     def listed(ids, sets):

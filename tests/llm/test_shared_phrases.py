@@ -1,11 +1,11 @@
-"""A phrase that stands in many different texts is no repeated string unless it is long enough."""
+"""Phrases that stand in many texts: when they count as repeated, how often they are counted, and what is stored for them."""
 
 from __future__ import annotations
 
 from hashlib import sha256
 from pathlib import Path
 
-from sessionlens.llm import substrings
+from sessionlens.llm import jaccard, substrings
 from sessionlens.sources.sinks import checkpoint_folder
 
 #: Of 250,000 made-up texts, the pairs whose hashed surroundings agree in 32 bits.
@@ -29,3 +29,9 @@ def test_only_the_marks_stay_on_disk(spark):
     left = {path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before}
     assert left == {"repeated-starts"}
     assert {r.doc_id: bytes(r.kept).decode() for r in found.collect()}[2] == "first"
+
+
+def test_word_sequences_are_counted_in_all_documents(spark):
+    rows = [(i, f"five words stand in all {i} and not this") for i in range(40)] + [(40, None), (41, "")]
+    counts = sorted(r["count"] for r in jaccard.document_counts(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert counts == [1] * 40 * 4 + [40]
