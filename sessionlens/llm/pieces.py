@@ -19,7 +19,6 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +92,13 @@ class Encoder:
         self.remembered = remembered
         self.commit_after = commit_after
         self.runs: dict[str, bytes] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.older: dict[str, bytes] = {}
+        #: By both pieces with a blank between them, which no piece contains.
+        self.pairs: dict[str, bool] = {}
 
     def _stable(self, left: str, right: str) -> bool:
         """Whether merging the characters of the two pieces gives back the two pieces."""
-        known = self.pairs.get((left, right))
+        known = self.pairs.get(f"{left} {right}")
         if known is None:
             parts, edge, score = [*left, *right], len(left), self.model.scores.get
             joined = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
@@ -112,7 +113,7 @@ class Encoder:
                     joined[at] = score(parts[at] + parts[at + 1], _NEVER)
             if len(self.pairs) >= self.remembered:
                 self.pairs.clear()
-            known = self.pairs[left, right] = parts == [left, right] and joined == [_NEVER]
+            known = self.pairs[f"{left} {right}"] = parts == [left, right] and joined == [_NEVER]
         return known
 
     def _search(self, run: str, last: list[str], done: int, until: int) -> None:
@@ -126,7 +127,7 @@ class Encoder:
                 piece = run[end - size : end]
                 if size == 1 or piece in ids:
                     before = last[begin]
-                    known = pairs.get((before, piece)) if before else True
+                    known = pairs.get(f"{before} {piece}") if before else True
                     if known or known is None and self._stable(before, piece):
                         break
             last.append(piece)
@@ -148,20 +149,31 @@ class Encoder:
             last, done, ahead = last[meet:], done + meet, self.commit_after if meet else 2 * ahead
 
     def _ids(self, pieces: Iterable[str]) -> bytes:
-        out = []
+        ids, out = self.model.ids, []
         for piece in pieces:
-            known = self.model.ids.get(piece)
-            out += [known] if known is not None else [self.model.first_byte + b for b in piece.encode()]
+            if piece in ids:
+                out.append(ids[piece])
+            else:
+                out += [self.model.first_byte + b for b in piece.encode()]
         return array("i", out).tobytes()
 
     def _learn(self, runs: set[str]) -> None:
-        """Remember the ids of short runs: in sorted order, each search goes on where the run leaves the one before."""
-        new = runs - self.runs.keys()
-        if len(self.runs) + len(new) > self.remembered:
-            self.runs, new = {}, runs
+        """Remember the ids of short runs: in sorted order, each search goes on where the run leaves the one before.
+
+        Once half of those remembered are new, the others are forgotten unless they were used meanwhile.
+        """
+        unseen = runs - self.runs.keys()
+        if len(self.runs) + len(unseen) > self.remembered // 2:
+            self.older, self.runs, unseen = self.runs, {}, runs
+        again = unseen & self.older.keys()
+        self.runs.update(zip(again, map(self.older.pop, again)))
         before, last = "", [""]
-        for run in sorted(new):
-            same = len(commonprefix((before, run)))
+        for run in sorted(unseen - again):
+            same = 0
+            for a, b in zip(before, run):
+                if a != b:
+                    break
+                same += 1
             del last[same + 1 :]
             self._search(run, last, 0, len(run))
             self.runs[run] = self._ids(_path(last, len(run)))
@@ -171,9 +183,15 @@ class Encoder:
         """The ids of each text as 32-bit numbers end to end."""
         literal = array("i", [self.model.first_byte + b for b in SPACE.encode()]).tobytes()
         parts = [[_RUN.findall((SPACE if not k else "") + part.replace(" ", SPACE)) for k, part in enumerate(t.split(SPACE))] if t else [] for t in texts]
-        self._learn({run for text in parts for part in text for run in part if len(run) <= _SHORT_RUN})
-        runs = self.runs
-        return [literal.join([b"".join([runs[r] if len(r) <= _SHORT_RUN else self._ids(self.segments(r)) for r in part]) for part in text]) for text in parts]
+        every = {run for text in parts for part in text for run in part}
+        long = {run for run in every if len(run) > _SHORT_RUN}
+        self._learn(every - long)
+        for run in long:
+            self.runs[run] = self._ids(self.segments(run))
+        found = [literal.join([b"".join(map(self.runs.__getitem__, part)) for part in text]) for text in parts]
+        for run in long:
+            del self.runs[run]
+        return found
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the blank that encoding puts before it."""
@@ -203,7 +221,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode(batches):
         encoder = _encoder(shipped.value)
-        for batch in chunks(batches, most=4_000_000):
+        for batch in chunks(batches, most=2_000_000):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             packed = encoder.encode(texts)
             ids = [np.frombuffer(p, dtype=np.int32) for p in packed]

@@ -188,6 +188,17 @@ def test_long_runs_and_block_characters(model_file):
         assert "▁" in text or ids.tolist() == library.encode(text)
 
 
+def test_runs_in_use_stay_remembered(model_file, monkeypatch):
+    encoder = pieces.Encoder(pieces.PieceModel.load(model_file), remembered=40)
+    searched = []
+    search = encoder._search
+    monkeypatch.setattr(encoder, "_search", lambda run, *rest: searched.append(run) or search(run, *rest))
+    for k in range(30):
+        encoder.encode([f"always here {k}x {k}y {k}z"])
+        assert len(encoder.runs) + len(encoder.older) <= 40
+    assert searched.count("▁always") == searched.count("▁here") == 1
+
+
 def test_quality_classifier_on_held_out_documents(spark):
     rng = random.Random(5)
     prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(60))
