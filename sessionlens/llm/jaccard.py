@@ -94,13 +94,18 @@ def _map_sets(docs: DataFrame, make, schema: str) -> DataFrame:
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
-    """``shingle, count``: in how many documents each shingle stands."""
+    """``shingle, count``: in how many documents each shingle stands.
+
+    Counts are added up within a run of texts, which thins out the common
+    shingles.  Most others stand in one document only, so they are shuffled as
+    they are: an aggregate before the shuffle would merge next to nothing.
+    """
     def every(batches):
         for batch in chunks(batches):
-            found = np.concatenate([*shingle_sets(batch.column("text")), np.zeros(0, np.uint64)])
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
+            found, n = np.unique(np.concatenate([*shingle_sets(batch.column("text")), np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "n"])
 
-    return docs.select("text").mapInArrow(every, "shingle long").groupBy("shingle").count()
+    return docs.select("text").mapInArrow(every, "shingle long, n long").repartition("shingle").groupBy("shingle").agg(F.sum("n").alias("count"))
 
 
 def _first_shingles(sets: list[np.ndarray], common: list[np.ndarray]) -> list[np.ndarray]:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +102,15 @@ def test_near_duplicate_groups_equal_all_pairs(docs):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_shingles_are_shuffled_before_they_are_counted(docs, capsys):
+    counts = jaccard.document_counts(docs)
+    expected = Counter(int(h) for s in jaccard.shingle_sets(pa.array(made_up_texts())) for h in s.view("int64"))
+    assert {r.shingle: r["count"] for r in counts.collect()} == expected
+    counts.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
 def test_small_sets_link_by_their_subsets(spark):
     sequences = [list("abcdefghijkl"), list("abcdefghijk"), list("bcdefghijkl"), list("mnopqrst"), list("mnopqrstu"), list("zyxwv"), list("zyxw")]
     rows = spark.createDataFrame([(i, " ".join(s)) for i, s in enumerate(sequences)], "doc_id long, text string")
