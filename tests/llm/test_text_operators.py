@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.llm import chat, decontamination, jaccard, licenses, lines, pieces, quality, rules, substrings, suffix_tree
+from sessionlens.llm.hashing import chunks
 
 BLANKS = " \t\n\x0b\f\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -225,6 +227,18 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert sum(held_out) >= 0.95 * len(held_out)
 
 
+def test_features_of_many_texts_take_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array(["made up words " * 700] * 400)], ["text"])
+    tracemalloc.start()
+    try:
+        for part in chunks(iter([batch])):
+            quality.text_features(part.column("text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50_000_000
+
+
 def test_quality_without_labels_keeps_all(docs, spark):
     model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert all(r.kept for r in quality.score(docs, model).collect())
