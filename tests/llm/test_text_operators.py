@@ -8,6 +8,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sessionlens.llm import chat, decontamination, jaccard, licenses, lines, pieces, quality, rules, substrings, suffix_tree
 from sessionlens.llm.hashing import chunks
+from sessionlens.sources.sinks import checkpoint_folder
 
 BLANKS = " \t\n\x0b\f\r"
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -279,6 +281,15 @@ def test_long_contexts_and_rare_states_count_in_a_large_corpus(spark):
     assert all(s[0] > s[1] + 1 and s == pytest.approx(scores[0]) for s in scores)
 
 
+def test_growing_a_tree_leaves_only_its_own_tables(spark):
+    folder = Path(checkpoint_folder(spark).removeprefix("file:")) / "sessionlens"
+    folder.mkdir(exist_ok=True)
+    before = set(folder.iterdir())
+    tree = suffix_tree.grow(spark.createDataFrame([(i, "a b c d e f g") for i in range(60)] + [(60, "x b y d z")], "doc_id long, text string"))
+    assert tree.longest > 1 and tree.grams.count() > 0
+    assert sorted(p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before) == ["suffix-tree", "word-counts"]
+
+
 def test_licences(spark):
     # Made-up pages with real licence sentences.
     texts = [
