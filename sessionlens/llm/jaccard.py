@@ -24,6 +24,8 @@ nothing; one with fewer than five words has one shingle, the whole text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations
 from math import comb
 
@@ -32,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.hashing import chunks, hashed_words, mix
+from sessionlens.llm.hashing import chunks, hashed_words, lists, mix
 from sessionlens.llm.shared import bit_set, bits_for, in_bit_set, row_key
 from sessionlens.operators.linking import components
 from sessionlens.sources.sinks import discard, stored
@@ -56,25 +58,53 @@ def partner_sizes(n: int) -> range:
     return range(-(-SHARE * n // OF), OF * n // SHARE + 1)
 
 
-def shingle_sets(column: pa.Array) -> list[np.ndarray]:
+@dataclass
+class Sets:
+    """Sets of hashes end to end, and where each begins (one more at the end)."""
+
+    values: np.ndarray
+    begins: np.ndarray
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self.values[a:b] for a, b in zip(self.begins, self.begins[1:]))
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.begins)
+
+    def as_lists(self) -> pa.Array:
+        return lists(self.values.view(np.int64), self.begins, pa.int64())
+
+
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    """Where runs of these sizes begin when laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def shingle_sets(column: pa.Array) -> Sets:
     """The distinct shingle hashes of each text, sorted."""
     w = hashed_words(column)
     hashes, inside = w.sequences(WORDS)
-    out = []
-    for a, b in zip(w.texts, w.texts[1:]):
-        if b - a >= WORDS:
-            out.append(np.unique(hashes[a:b][inside[a:b]]))
-        else:
-            whole = np.uint64(b - a)
-            for h in w.hashes[a:b]:
-                whole = mix(np.array([whole ^ h]) * np.uint64(0x9E3779B97F4A7C15))[0]
-            out.append(np.array([whole][: b - a], dtype=np.uint64))
-    return out
-
-
-def _class_id(shingles: np.ndarray) -> int:
-    """One number for a set: equal for equal sets."""
-    return int(mix(np.array([mix(shingles ^ np.uint64(0x5DEECE66D)).sum() + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
+    n_words = np.diff(w.texts)
+    for i in np.flatnonzero((n_words > 0) & (n_words < WORDS)):
+        whole = n_words[i : i + 1].astype(np.uint64)
+        for h in w.hashes[w.texts[i] : w.texts[i + 1]]:
+            whole = mix((whole ^ h) * np.uint64(0x9E3779B97F4A7C15))
+        hashes[w.texts[i]], inside[w.texts[i]] = whole[0], True
+    every = Sets(hashes[inside], _ends(inside)[w.texts])
+    for s in every:
+        s.sort()
+    new = np.ones(len(every.values), dtype=bool)
+    new[1:] = every.values[1:] != every.values[:-1]
+    new[every.begins[:-1][every.sizes > 0]] = True
+    return Sets(every.values[new], _ends(new)[every.begins])
+
+
+def _class_ids(sets: Sets) -> np.ndarray:
+    """One number for each set: equal for equal sets."""
+    sums = np.zeros(len(sets.values) + 1, dtype=np.uint64)
+    np.cumsum(mix(sets.values ^ np.uint64(0x5DEECE66D)), out=sums[1:])
+    return mix(np.diff(sums[sets.begins]) + sets.sizes.astype(np.uint64)).view(np.int64)
 
 
 def _probe_length(n: int) -> int:
@@ -102,25 +132,27 @@ def document_counts(docs: DataFrame) -> DataFrame:
     """
     def every(batches):
         for batch in chunks(batches):
-            found, n = np.unique(np.concatenate([*shingle_sets(batch.column("text")), np.zeros(0, np.uint64)]), return_counts=True)
+            found, n = np.unique(shingle_sets(batch.column("text")).values, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "n"])
 
     return docs.select("text").mapInArrow(every, "shingle long, n long").repartition("shingle").groupBy("shingle").agg(F.sum("n").alias("count"))
 
 
-def _first_shingles(sets: list[np.ndarray], common: list[np.ndarray]) -> list[np.ndarray]:
-    """The shingles each set is listed under: the least common first, then by hash."""
-    out = []
-    for s in sets:
-        if len(s):
-            s = s[np.argsort(sum(in_bit_set(bits, s).astype(np.int8) for bits in common), kind="stable")]
-        out.append(s[: _probe_length(len(s))] if len(s) else s)
-    return out
-
+def _first_shingles(sets: Sets, common: list[np.ndarray], boundary: int) -> Sets:
+    """The shingles each set is listed under: the least common first, then by hash.
 
-def _long_lists(values: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*values, np.zeros(0, np.uint64)]).view(np.int64)))
+    Sets that are linked only with sets of at most ``boundary`` shingles are not listed.
+    """
+    rank = np.zeros(len(sets.values), dtype=np.int64)
+    at = np.arange(len(rank))
+    for bits in common:
+        at = at[in_bit_set(bits, sets.values[at])]
+        rank[at] += 1
+    owner = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
+    order = np.argsort(owner * (len(common) + 1) + rank, kind="stable")
+    listed = np.where(OF * sets.sizes > SHARE * boundary, _probe_length(sets.sizes), 0)
+    first = np.arange(len(rank)) - sets.begins[owner] < listed[owner]
+    return Sets(sets.values[order[first]], _ends(listed))
 
 
 def choose_boundary(mean_list: float, most: int = 24) -> int:
@@ -240,7 +272,7 @@ def _groups_apart(entries: DataFrame, links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row; the component is named by its smallest document id."""
     def describe(ids, sets):
-        return [ids, pa.array(np.array([_class_id(s) for s in sets], dtype=np.int64)), pa.array(np.array([len(s) for s in sets], dtype=np.int64))]
+        return [ids, pa.array(_class_ids(sets)), pa.array(sets.sizes)]
 
     described = stored(_map_sets(docs, describe, "doc_id long, node long, n long"), "shingle-classes")
     lengths = stored(document_counts(docs).filter("count > 1"), "list-lengths")
@@ -251,24 +283,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared_words = docs.sparkSession.sparkContext.broadcast(common)
 
     def listed(ids, sets):
-        nodes = pa.array(np.array([_class_id(s) for s in sets], dtype=np.int64))
-        large = [s if OF * len(s) > SHARE * boundary else s[:0] for s in sets]
-        return [nodes, pa.array(np.array([len(s) for s in sets], dtype=np.int64)), _long_lists(_first_shingles(large, shared_words.value))]
+        return [pa.array(_class_ids(sets)), pa.array(sets.sizes), _first_shingles(sets, shared_words.value, boundary).as_lists()]
 
-    lists = _map_sets(docs, listed, "node long, n long, first array<long>").select(F.explode("first").alias("shingle"), "node", "n")
-    ends = lists.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
+    entered = _map_sets(docs, listed, "node long, n long, first array<long>").select(F.explode("first").alias("shingle"), "node", "n")
+    ends = entered.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     ends = stored(ends.select("shingle"), "shared-lists")
     shared_lists = docs.sparkSession.sparkContext.broadcast(bit_set(ends, "shingle", bits_for(ends.count())))
 
     # ``left`` counts the set's shingles from this one on, in the order that all sets share.
     def met(ids, sets):
-        nodes, n, first = listed(ids, sets)
-        keys, begins = np.asarray(first.values), np.asarray(first.offsets)
-        rows = np.repeat(np.arange(len(sets)), np.diff(begins))
-        left = np.asarray(n)[rows] - np.arange(len(rows)) + begins[rows]
-        keep = in_bit_set(shared_lists.value, keys)
-        rows = pa.array(rows[keep])
-        return [pa.array(keys[keep]), nodes.take(rows), n.take(rows), pa.array(left[keep])]
+        first = _first_shingles(sets, shared_words.value, boundary)
+        rows = np.repeat(np.arange(len(first.sizes)), first.sizes)
+        left = sets.sizes[rows] - np.arange(len(rows)) + first.begins[rows]
+        keep = in_bit_set(shared_lists.value, first.values)
+        rows = rows[keep]
+        return [pa.array(first.values[keep].view(np.int64)), pa.array(_class_ids(sets)[rows]), pa.array(sets.sizes[rows]), pa.array(left[keep])]
 
     entries = _map_sets(docs, met, "shingle long, node long, n long, left long").distinct()
     entries = stored(entries.join(ends, "shingle", "left_semi"), "list-entries")
@@ -287,7 +316,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             some = batch.filter(pa.array(in_bit_set(speaking.value, batch.column("doc").to_numpy())))
             if some.num_rows:
                 sets = shingle_sets(some.column("text"))
-                yield pa.RecordBatch.from_arrays([pa.array(np.array([_class_id(s) for s in sets], dtype=np.int64)), _long_lists(sets)], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(_class_ids(sets)), sets.as_lists()], ["node", "shingles"])
 
     sets = docs.select(doc, "text").mapInArrow(whole, "node long, shingles array<long>")
     # A document that the bit set takes for a speaker repeats its class's set or adds one that no pair asks for.

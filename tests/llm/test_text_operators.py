@@ -115,6 +115,19 @@ def test_shingles_are_shuffled_before_they_are_counted(docs, capsys):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange") :]
 
 
+def test_sets_of_a_run_of_texts_are_handled_together(monkeypatch):
+    texts = [None, "", "one", "One two", "a b c d e f g", "one", *[f"w{k} " * 3 + "a b c d e f" for k in range(500)]]
+    calls = []
+    mix = jaccard.mix
+    monkeypatch.setattr(jaccard, "mix", lambda x: calls.append(len(x)) or mix(x))
+    sets = jaccard.shingle_sets(pa.array(texts))
+    nodes = jaccard._class_ids(sets)
+    assert nodes[2] == nodes[5] and nodes[0] == nodes[1] and len(set(nodes)) == len(texts) - 2
+    assert len(calls) < 10
+    first = jaccard._first_shingles(sets, [], 0)
+    assert [s.tolist() for s in first] == [s[: jaccard._probe_length(len(s)) if len(s) else 0].tolist() for s in sets]
+
+
 def test_small_sets_link_by_their_subsets(spark):
     sequences = [list("abcdefghijkl"), list("abcdefghijk"), list("bcdefghijkl"), list("mnopqrst"), list("mnopqrstu"), list("zyxwv"), list("zyxw")]
     rows = spark.createDataFrame([(i, " ".join(s)) for i, s in enumerate(sequences)], "doc_id long, text string")
