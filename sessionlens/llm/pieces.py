@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,7 +50,10 @@ def _path(last: list[str], at: int) -> list[str]:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces of a SentencePiece BPE model with byte fallback: ids, merge scores, and each id's bytes."""
+    """The pieces of a SentencePiece BPE model with byte fallback: ids, merge scores, and each id's bytes.
+
+    Pieces are spelled with plain blanks: strings without the block character take less memory and time.
+    """
 
     scores: dict[str, float]
     ids: dict[str, int]
@@ -70,7 +73,8 @@ class PieceModel:
             elif model.is_control(i) or model.is_unknown(i):
                 spelled.append(b"")
             else:
-                spelled.append(piece.replace(SPACE, " ").encode())
+                piece = piece.replace(SPACE, " ")
+                spelled.append(piece.encode())
                 scores[piece], ids[piece] = model.get_score(i), i
         return PieceModel(scores, ids, model.piece_to_id("<0x00>"), spelled)
 
@@ -78,10 +82,10 @@ class PieceModel:
 class Encoder:
     """Encodes texts with a :class:`PieceModel`; remembers the runs and pairs it has met, up to a fixed number.
 
-    Both are short, so that the default number takes about 100 MB of a worker.
+    Both are short, so that the default number takes about 130 MB of a worker.
     """
 
-    def __init__(self, model: PieceModel, remembered: int = 200_000, commit_after: int = 64):
+    def __init__(self, model: PieceModel, remembered: int = 400_000, commit_after: int = 64):
         self.model = model
         self.longest = max(map(len, model.ids), default=1)
         #: The lengths of the pieces that can end in three given characters, longest first.
@@ -93,12 +97,12 @@ class Encoder:
         self.commit_after = commit_after
         self.runs: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        #: By both pieces with a blank between them, which no piece contains.
+        #: By both pieces with a null character between them, which no piece of the vocabulary contains.
         self.pairs: dict[str, bool] = {}
 
     def _stable(self, left: str, right: str) -> bool:
         """Whether merging the characters of the two pieces gives back the two pieces."""
-        known = self.pairs.get(f"{left} {right}")
+        known = self.pairs.get(f"{left}\0{right}")
         if known is None:
             parts, edge, score = [*left, *right], len(left), self.model.scores.get
             joined = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
@@ -113,12 +117,15 @@ class Encoder:
                     joined[at] = score(parts[at] + parts[at + 1], _NEVER)
             if len(self.pairs) >= self.remembered:
                 self.pairs.clear()
-            known = self.pairs[f"{left} {right}"] = parts == [left, right] and joined == [_NEVER]
+            known = self.pairs[f"{left}\0{right}"] = parts == [left, right] and joined == [_NEVER]
         return known
 
     def _search(self, run: str, last: list[str], done: int, until: int) -> None:
         """Add to ``last``, the last pieces of the best segmentations from ``done`` on, up to the end ``until``."""
         ids, endings, pairs = self.model.ids, self.endings, self.pairs
+        # Blanks stand only at the beginning of a run.
+        if run[:1] == SPACE:
+            run = run.replace(SPACE, " ")
         for end in range(done + len(last), until + 1):
             for size in endings.get(run[max(end - 3, 0) : end], _SHORT):
                 begin = end - size - done
@@ -127,14 +134,14 @@ class Encoder:
                 piece = run[end - size : end]
                 if size == 1 or piece in ids:
                     before = last[begin]
-                    known = pairs.get(f"{before} {piece}") if before else True
+                    known = pairs.get(f"{before}\0{piece}") if before else True
                     if known or known is None and self._stable(before, piece):
                         break
             last.append(piece)
 
     def segments(self, run: str) -> Iterator[str]:
         """The pieces of a run of characters, each given out as soon as it is final."""
-        last, done, ahead = [""], 0, self.commit_after
+        run, last, done, ahead = run.replace(SPACE, " "), [""], 0, self.commit_after
         while done < len(run):
             end = min(done + ahead + self.longest, len(run))
             self._search(run, last, done, end)
@@ -148,13 +155,15 @@ class Encoder:
             # Paths that have not met yet are followed further ahead.
             last, done, ahead = last[meet:], done + meet, self.commit_after if meet else 2 * ahead
 
-    def _ids(self, pieces: Iterable[str]) -> bytes:
+    def _ids(self, pieces: list[str]) -> bytes:
         ids, out = self.model.ids, []
+        if all(map(ids.__contains__, pieces)):
+            return array("i", map(ids.__getitem__, pieces)).tobytes()
         for piece in pieces:
             if piece in ids:
                 out.append(ids[piece])
             else:
-                out += [self.model.first_byte + b for b in piece.encode()]
+                out += [self.model.first_byte + b for b in piece.replace(" ", SPACE).encode()]
         return array("i", out).tobytes()
 
     def _learn(self, runs: set[str]) -> None:
@@ -187,7 +196,7 @@ class Encoder:
         long = {run for run in every if len(run) > _SHORT_RUN}
         self._learn(every - long)
         for run in long:
-            self.runs[run] = self._ids(self.segments(run))
+            self.runs[run] = self._ids(list(self.segments(run)))
         found = [literal.join([b"".join(map(self.runs.__getitem__, part)) for part in text]) for text in parts]
         for run in long:
             del self.runs[run]

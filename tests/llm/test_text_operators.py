@@ -215,6 +215,16 @@ def test_long_runs_and_block_characters(model_file):
         assert "▁" in text or ids.tolist() == library.encode(text)
 
 
+def test_a_vocabulary_of_many_words_is_searched_once(model_file, monkeypatch):
+    encoder = pieces.Encoder(pieces.PieceModel.load(model_file))
+    parts = [" ".join(f"{k}" for k in range(begin, begin + 30_000)) for begin in range(0, 180_000, 30_000)]
+    first = [encoder.encode([part]) for part in parts]
+    searched = []
+    search = encoder._search
+    monkeypatch.setattr(encoder, "_search", lambda run, *rest: searched.append(run) or search(run, *rest))
+    assert [encoder.encode([part]) for part in parts] == first and not searched
+
+
 def test_runs_in_use_stay_remembered(model_file, monkeypatch):
     encoder = pieces.Encoder(pieces.PieceModel.load(model_file), remembered=40)
     searched = []
