@@ -93,7 +93,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFra
             yield batch.filter(pa.array(in_bit_set(marked.value, batch.column("row").to_numpy())))
 
     some = docs.select(*row_key(), F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", keyed)
-    some = some.mapInArrow(with_candidates, "doc long, body long, doc_id long, text string, row long")
+    # Stored, so that no task runs both functions: each would keep a Python process of its own, and its memory, on every core.
+    some = stored(some.mapInArrow(with_candidates, "doc long, body long, doc_id long, text string, row long"), "candidate-texts")
+    marked.destroy()
 
     def judge(batches):
         for batch in chunks(batches):

@@ -184,6 +184,12 @@ def test_many_equal_edited_copies_of_an_item_are_all_found(spark):
     assert {r.doc_id for r in found.collect()} == set(range(30))
 
 
+def test_leaks_are_found_with_one_python_function_in_a_task(docs, spark, capsys):
+    items = spark.createDataFrame([(1, " ".join(f"w{k}" for k in range(40)))], "item_id long, text string")
+    decontamination.find_leaks(docs, items).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 @pytest.fixture(scope="module")
 def model_file():
     folder = os.environ.get("TOKENIZER_DIR")
